@@ -1,0 +1 @@
+SELECT * FROM datetime_dim
