@@ -12,11 +12,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.operators import dimensions, fact, profiling, quality
+from tripstar.operators import dimensions, fact, layout, profiling, quality
 from tripstar.operators.fact import Period
-from tripstar.plans import reports
+from tripstar.plans import reports, warehouse
 from tripstar.schemas import FACT_REQUIRED_COLUMNS, LOCATION_WIDTHS
-from tripstar.sources import landed
+from tripstar.session import fresh_dir, fresh_name
+from tripstar.sources import landed, sinks
 from tripstar.sources.tables import landed_lines, trip_records, zone_lookup
 
 # The delivered month: its calendar runs from the first hour of 1 March 2024
@@ -253,3 +254,100 @@ def csv_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_landing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.check_headers(landed_lines(spark, data_dir))
+
+
+# --- storage jobs: each run writes under a fresh folder and database --------------------
+
+# Days the landing split covers, counted from the period's first day.
+SPLIT_DAYS = 30
+
+
+def split_month_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "landing") + "/daily"
+    return warehouse.split_month_by_day(trip_records(spark, data_dir), DEFAULT_PERIOD.start, SPLIT_DAYS, path)
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, root = warehouse.new_star(spark, "star")
+    return warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star, f"{root}/staging")
+
+
+def clear_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, root = warehouse.new_star(spark, "star")
+    warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star, f"{root}/staging")
+    sinks.clear_table(spark, star.fact)
+    return spark.table(star.fact)
+
+
+def load_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored location dimension, or the offending rows when the zone
+    list is rejected."""
+    star, _ = warehouse.new_star(spark, "locations")
+    try:
+        return warehouse.load_location_dim(zone_lookup(spark, data_dir), star.locations)
+    except warehouse.LoadRejected as rejected:
+        return rejected.rows
+
+
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "quarantine") + "/rejected_trips"
+    return warehouse.write_quarantine(trip_records(spark, data_dir), DEFAULT_PERIOD, path)
+
+
+def _clustered_star(spark: SparkSession, data_dir: str) -> warehouse.StarSchema:
+    star, _ = warehouse.new_star(spark, "clustered")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse.write_clustered_star(rides_fact(spark, data_dir), datetime_dim(spark), star, buckets)
+    return star
+
+
+def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.table(_clustered_star(spark, data_dir).fact)
+
+
+def colocated_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.colocated_peak_hours(_clustered_star(spark, data_dir), spark)
+
+
+def redistribute_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, _ = warehouse.new_star(spark, "redistribute")
+    rides_fact(spark, data_dir).write.saveAsTable(star.fact)
+    target = star.table("rides_fact_even")
+    layout.redistribute(spark.table(star.fact), target, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return spark.table(target)
+
+
+def write_compressed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "compressed") + "/rides_fact"
+    layout.write_compressed(rides_fact(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "partitioned") + "/rides_fact"
+    return warehouse.write_partitioned_fact(rides_fact(spark, data_dir), path)
+
+
+def compression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "compression")
+    return layout.compression_report(rides_fact(spark, data_dir), root)
+
+
+def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_dir(spark, "stats") + "/rides_fact"
+    rides_fact(spark, data_dir).write.parquet(path)
+    return layout.table_stats(spark.read.parquet(path))
+
+
+def deliver_fact_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivers to an in-memory embedded Derby database that only this
+    process sees; a real deployment passes its warehouse's JDBC URL."""
+    url = f"jdbc:derby:memory:{fresh_name('warehouse')};create=true"
+    return warehouse.deliver_to_warehouse(rides_fact(spark, data_dir), url, "rides_fact")
+
+
+def monthly_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    star, root = warehouse.new_star(spark, "monthly")
+    return warehouse.monthly_reporting_run(
+        trip_records(spark, data_dir), zone_lookup(spark, data_dir), DEFAULT_PERIOD, star, f"{root}/staging"
+    )
