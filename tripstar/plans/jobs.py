@@ -18,6 +18,7 @@ from tripstar.plans import reports, warehouse
 from tripstar.schemas import FACT_REQUIRED_COLUMNS, LOCATION_WIDTHS
 from tripstar.session import fresh_dir, fresh_name
 from tripstar.sources import landed, sinks
+from tripstar.streaming import incremental
 from tripstar.sources.tables import landed_lines, trip_records, zone_lookup
 
 # The delivered month: its calendar runs from the first hour of 1 March 2024
@@ -351,3 +352,24 @@ def monthly_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.monthly_reporting_run(
         trip_records(spark, data_dir), zone_lookup(spark, data_dir), DEFAULT_PERIOD, star, f"{root}/staging"
     )
+
+
+def month_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the month into daily landing folders, then load those folders
+    into the fact table with the incremental loader."""
+    root = fresh_dir(spark, "month")
+    warehouse.split_month_by_day(trip_records(spark, data_dir), DEFAULT_PERIOD.start, SPLIT_DAYS, f"{root}/landing")
+    return incremental.incremental_fact_load(
+        spark,
+        f"{root}/landing",
+        f"{root}/rides_fact",
+        f"{root}/checkpoint",
+        calendar=DEFAULT_PERIOD.calendar,
+        period=DEFAULT_PERIOD,
+        schema=warehouse.SPLIT_SCHEMA,
+    )
+
+
+def csv_landing_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows of the good lines of the delivered CSV files."""
+    return fact.rides_fact(landed.parse_landed_csv(landed_lines(spark, data_dir)), period=DEFAULT_PERIOD)
