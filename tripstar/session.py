@@ -3,7 +3,6 @@ that jobs write their tables, checkpoints and landing copies under."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -12,10 +11,15 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tripstar") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "tripstar", conf: dict[str, str] | None = None
+) -> SparkSession:
     """A local session for development and tests: AQE on, UI off."""
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -39,10 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {WORK_DIR_CONF} to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="tripstar-")
-    spark.conf.set(WORK_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripstar-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -29,6 +29,19 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.select("source_file", header_names(F.col("line")).alias("header"))
 
 
+def field_positions(lines: DataFrame) -> DataFrame:
+    """One row per file: the 0-based position of each trip field in its
+    header (-1 when absent) and the header's field count, worked out once
+    per file rather than once per line."""
+    wanted = F.array(*[F.lit(name) for name, _ in RAW_TRIP_FIELDS])
+    h = F.col("header")
+    return headers(lines).select(
+        "source_file",
+        F.transform(wanted, lambda name: (F.array_position(h, name) - 1).cast("int")).alias("_pos"),
+        F.size(h).alias("_width"),
+    )
+
+
 def check_headers(lines: DataFrame, expected: list[str] = RAW_TRIP_COLUMNS) -> DataFrame:
     """Per file: expected names missing from the header, header names not
     expected (each sorted), and whether the header is exactly the expected
@@ -43,23 +56,44 @@ def check_headers(lines: DataFrame, expected: list[str] = RAW_TRIP_COLUMNS) -> D
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan
+    yields fewer partitions than there are cores.
+
+    Parsing lines is CPU-bound; a large delivery already scans as many
+    partitions and is left as it is, so the extra shuffle only happens when
+    it buys parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines with typed fields and an ``_ok`` flag."""
-    data = lines.where((F.col("line_number") > 1) & (strip_line_end(F.col("line")) != ""))
-    joined = data.join(headers(lines), "source_file", "left")
+    """Non-empty data lines with typed fields and an ``_ok`` flag.
+
+    Typed fields come out of a one-row ``inline`` generator and ``_ok`` is
+    computed from its output.  A filter on ``_ok`` then stays above the
+    generator: pushed below it, Catalyst would inline the field split into
+    every reference and split each line dozens of times.
+    """
+    data = spread(lines.where((F.col("line_number") > 1) & (strip_line_end(F.col("line")) != "")))
+    joined = data.join(field_positions(lines), "source_file", "left")
     fields = split_fields(strip_line_end(F.col("line")))
-    staged = joined.select(
-        "source_file", "line_number", "line", "header", fields.alias("_fields")
-    )
-    values, checks = [], [F.col("header").isNotNull(), F.size("_fields") == F.size("header")]
-    for name, data_type in RAW_TRIP_FIELDS:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        text = F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
-        value, ok = typed_field(text, data_type)
-        values.append(value.alias(name))
-        checks.append(ok)
+    staged = joined.select("source_file", "line_number", "line", "_pos", "_width", fields.alias("_fields"))
+    parts = []
+    for i, (name, data_type) in enumerate(RAW_TRIP_FIELDS):
+        text = F.get(F.col("_fields"), F.get(F.col("_pos"), F.lit(i)))
+        value, _ = typed_field(text, data_type)
+        parts += [value.alias(name), text.alias(f"_t{i}")]
+    same_width = F.col("_width").isNotNull() & (F.size("_fields") == F.col("_width"))
+    typed = F.inline(F.array(F.struct(*parts, same_width.alias("_same_width"))))
+    out = staged.select("source_file", "line_number", "line", typed)
+    checks = [F.col("_same_width")]
+    for i, (name, _) in enumerate(RAW_TRIP_FIELDS):
+        text = F.col(f"_t{i}")
+        checks.append(text.isNull() | (text == "") | F.col(name).isNotNull())
     ok = reduce(lambda a, b: a & b, [F.coalesce(c, F.lit(False)) for c in checks])
-    return staged.select("source_file", "line_number", "line", *values, ok.alias("_ok"))
+    return out.select("source_file", "line_number", "line", *[n for n, _ in RAW_TRIP_FIELDS], ok.alias("_ok"))
 
 
 def parse_landed_csv(lines: DataFrame) -> DataFrame:
