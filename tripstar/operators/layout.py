@@ -118,7 +118,7 @@ def column_sizes(spark: SparkSession, path: str) -> DataFrame:
 def compression_report(df: DataFrame, root: str, codecs: tuple[str, ...] = DEFAULT_CODECS) -> DataFrame:
     """How far each column shrinks under each codec: one write per codec,
     then (column_name, codec, bytes, reduction_pct), the reduction being
-    relative to the same column stored uncompressed."""
+    relative to the column's encoded size before compression."""
     spark = df.sparkSession
     parts = []
     for codec in codecs:
@@ -128,10 +128,10 @@ def compression_report(df: DataFrame, root: str, codecs: tuple[str, ...] = DEFAU
     sizes = parts[0]
     for p in parts[1:]:
         sizes = sizes.unionByName(p)
-    base = sizes.groupBy("column_name").agg(F.max("encoded_bytes").alias("_raw"))
-    out = sizes.join(base, "column_name")
-    reduction = F.round(F.try_divide((F.col("_raw") - F.col("bytes")) * 100.0, F.col("_raw")), 2)
-    return out.select("column_name", "codec", "bytes", reduction.alias("reduction_pct"))
+    reduction = F.round(
+        F.try_divide((F.col("encoded_bytes") - F.col("bytes")) * 100.0, F.col("encoded_bytes")), 2
+    )
+    return sizes.select("column_name", "codec", "bytes", reduction.alias("reduction_pct"))
 
 
 def table_stats(df: DataFrame) -> DataFrame:
