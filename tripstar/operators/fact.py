@@ -114,10 +114,10 @@ def rides_fact(raw: DataFrame, calendar: DataFrame | None = None, period: Period
     if period is not None:
         raw = raw.where(period.covers(F.col("tpep_pickup_datetime")) & period.covers(F.col("tpep_dropoff_datetime")))
     keyed = with_keys(raw)
-    in_calendar = (
-        keyed.join(keys.withColumnRenamed("datetime_id", "pickup_datetime_id"), "pickup_datetime_id", "left_semi")
-        .join(keys.withColumnRenamed("datetime_id", "dropoff_datetime_id"), "dropoff_datetime_id", "left_semi")
-    )
+    # Both lookups use the same broadcast side, so Spark ships it once.
+    in_calendar = keyed.join(
+        keys.alias("pickup_hour"), F.col("pickup_datetime_id") == F.col("pickup_hour.datetime_id"), "left_semi"
+    ).join(keys.alias("dropoff_hour"), F.col("dropoff_datetime_id") == F.col("dropoff_hour.datetime_id"), "left_semi")
     kept = in_calendar.where(~F.col("rate_code_id").isin(*SENTINEL_RATE_CODES))
     return kept.select(*fact_columns())
 
@@ -130,17 +130,16 @@ def classify_rows(raw: DataFrame, calendar: DataFrame | None = None, period: Per
     keys = calendar_keys(spark, calendar, period)
     keyed = with_keys(raw)
     flagged = keyed.join(
-        keys.select(F.col("datetime_id").alias("pickup_datetime_id"), F.lit(True).alias("_pickup_known")),
-        "pickup_datetime_id",
-        "left",
-    ).join(
-        keys.select(F.col("datetime_id").alias("dropoff_datetime_id"), F.lit(True).alias("_dropoff_known")),
-        "dropoff_datetime_id",
-        "left",
+        keys.alias("pickup_hour"), F.col("pickup_datetime_id") == F.col("pickup_hour.datetime_id"), "left"
+    ).join(keys.alias("dropoff_hour"), F.col("dropoff_datetime_id") == F.col("dropoff_hour.datetime_id"), "left")
+    flagged = flagged.select(
+        *keyed.columns,
+        F.col("pickup_hour.datetime_id").isNotNull().alias("_pickup_known"),
+        F.col("dropoff_hour.datetime_id").isNotNull().alias("_dropoff_known"),
+    )
+    reason = F.when(~F.col("_pickup_known") | ~F.col("_dropoff_known"), F.lit(OUTSIDE_CALENDAR)).when(
+        F.col("rate_code_id").isin(*SENTINEL_RATE_CODES), F.lit(SENTINEL_RATE)
     )
-    reason = F.when(
-        F.col("_pickup_known").isNull() | F.col("_dropoff_known").isNull(), F.lit(OUTSIDE_CALENDAR)
-    ).when(F.col("rate_code_id").isin(*SENTINEL_RATE_CODES), F.lit(SENTINEL_RATE))
     return flagged.withColumn("reject_reason", reason).drop("_pickup_known", "_dropoff_known")
 
 

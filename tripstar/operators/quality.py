@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.operators.fact import OUTSIDE_CALENDAR, SENTINEL_RATE
-from tripstar.operators.joins import broadcast_if_bounded
+from tripstar.operators.joins import bounded_rows
 from tripstar.schemas import RAW_TRIP_COLUMNS
 
 
@@ -37,18 +37,22 @@ def check_foreign_keys(fact: DataFrame, references: dict[str, tuple[DataFrame, s
     """Orphan counts: one row per foreign-key column with the number of fact
     rows whose non-null key has no dimension row (zero counts included).
 
-    Each dimension's distinct keys are joined by broadcast once their number
-    is proven small, so the fact is scanned once for all keys.
+    Each dimension's distinct keys are built once, broadcast when their
+    number is proven small, and shared by every column that refers to that
+    dimension, so the fact is scanned once for all keys.
     """
     flagged = fact.select(*references.keys())
+    key_sets: dict[int, DataFrame] = {}
+    hits = []
     for i, (fk, (dim, key)) in enumerate(references.items()):
-        keys = broadcast_if_bounded(dim.select(F.col(key).cast("int").alias(fk)).distinct())
-        flagged = flagged.join(keys.withColumn(f"_hit{i}", F.lit(True)), fk, "left")
+        if id(dim) not in key_sets:
+            keys = dim.select(F.col(key).cast("int").alias("key")).distinct()
+            key_sets[id(dim)] = F.broadcast(keys) if bounded_rows(dim) else keys
+        side = key_sets[id(dim)].alias(f"ref{i}")
+        flagged = flagged.join(side, F.col(fk) == F.col(f"ref{i}.key"), "left")
+        hits.append(F.col(f"ref{i}.key"))
     counts = flagged.agg(
-        *[
-            F.count_if(F.col(fk).isNotNull() & F.col(f"_hit{i}").isNull()).alias(fk)
-            for i, fk in enumerate(references)
-        ]
+        *[F.count_if(F.col(fk).isNotNull() & hit.isNull()).alias(fk) for fk, hit in zip(references, hits)]
     )
     return counts.unpivot([], list(references), "fk_column", "orphan_cnt")
 

@@ -48,11 +48,18 @@ def trip_distance_stats(fact: DataFrame) -> DataFrame:
     )
 
 
+def sort_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by construction (hours of a day,
+    days of a week or of a load period) in one task.  This skips the
+    sampling pass a range-partitioned sort needs."""
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def peak_hours(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Trips per pickup hour of day, busiest first (ties by hour)."""
     joined = fact.select("pickup_datetime_id").join(_pickup_calendar(calendar, "hour"), "pickup_datetime_id")
     counts = joined.groupBy("hour").agg(F.count(F.lit(1)).alias("ride_cnt"))
-    return counts.orderBy(F.desc("ride_cnt"), F.asc("hour"))
+    return sort_small(counts, F.desc("ride_cnt"), F.asc("hour"))
 
 
 def fare_vs_distance(fact: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def surcharge_by_hour(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     per = joined.groupBy("hour").agg(
         F.avg("extra").alias("avg_surcharge_by_hour"), F.count("vendor_id").alias("ride_cnt_by_hour")
     )
-    return per.orderBy(F.desc("ride_cnt_by_hour"), F.asc("hour"))
+    return sort_small(per, F.desc("ride_cnt_by_hour"), F.asc("hour"))
 
 
 def trip_distance_histogram(fact: DataFrame) -> DataFrame:
@@ -193,21 +200,27 @@ def fare_distance_fit(fact: DataFrame) -> DataFrame:
     )
 
 
-def _top_k(fact: DataFrame, key: str, role: str, k: int) -> DataFrame:
-    """The k busiest values of ``key``: a per-task top-k merged once, so no
-    single task sees every zone."""
-    counts = fact.groupBy(F.col(key).alias("location_id")).agg(F.count(F.lit(1)).alias("ride_cnt"))
-    top = counts.orderBy(F.desc("ride_cnt"), F.asc("location_id")).limit(k)
-    rank = F.row_number().over(Window.partitionBy("role").orderBy(F.desc("ride_cnt"), F.asc("location_id")))
-    return top.withColumn("role", F.lit(role)).withColumn("zone_rank", rank)
-
-
 def top_zones(fact: DataFrame, k: int = 10) -> DataFrame:
-    """The k busiest pickup zones and the k busiest drop-off zones, ranked."""
-    both = _top_k(fact, "pickup_location_id", "pickup", k).unionByName(
-        _top_k(fact, "dropoff_location_id", "dropoff", k)
+    """The k busiest pickup zones and the k busiest drop-off zones, ranked.
+
+    One scan counts both roles; each role's top k is a per-task top-k merged
+    once, so no single task ranks every zone.
+    """
+    roles = F.explode(
+        F.array(
+            F.struct(F.lit("pickup").alias("role"), F.col("pickup_location_id").alias("location_id")),
+            F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_location_id").alias("location_id")),
+        )
+    )
+    counts = fact.select(roles.alias("_r")).groupBy("_r.role", "_r.location_id").agg(
+        F.count(F.lit(1)).alias("ride_cnt")
+    )
+    order = [F.desc("ride_cnt"), F.asc("location_id")]
+    top = counts.where(F.col("role") == "pickup").orderBy(*order).limit(k).unionByName(
+        counts.where(F.col("role") == "dropoff").orderBy(*order).limit(k)
     )
-    return both.select("role", F.col("zone_rank").cast("int"), "location_id", "ride_cnt")
+    rank = F.row_number().over(Window.partitionBy("role").orderBy(*order)).cast("int")
+    return top.select("role", rank.alias("zone_rank"), "location_id", "ride_cnt")
 
 
 def rides_by_zone_pair(fact: DataFrame) -> DataFrame:
@@ -248,13 +261,13 @@ def daily_ride_counts(fact: DataFrame) -> DataFrame:
     per = fact.groupBy(key_date("pickup_datetime_id").alias("ride_date")).agg(
         F.count(F.lit(1)).alias("ride_cnt"), F.sum("total_amount").alias("total_amount_sum")
     )
-    return per.orderBy("ride_date")
+    return sort_small(per, "ride_date")
 
 
 def rides_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Trips per pickup weekday, Monday 0 to Sunday 6."""
     joined = fact.select("pickup_datetime_id").join(_pickup_calendar(calendar, "weekday"), "pickup_datetime_id")
-    return joined.groupBy("weekday").agg(F.count(F.lit(1)).alias("ride_cnt")).orderBy("weekday")
+    return sort_small(joined.groupBy("weekday").agg(F.count(F.lit(1)).alias("ride_cnt")), "weekday")
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
