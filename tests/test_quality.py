@@ -62,3 +62,23 @@ def test_primary_keys_report_repeated_zone_ids(spark, odd_dir):
     rows = jobs.check_primary_key(spark, odd_dir).collect()
     assert {r.table_name for r in rows} == {"location_dim"}
     assert all(r.row_cnt > 1 or r.key_value is None for r in rows)
+
+
+def test_duplicates_follow_grouping_equality(spark):
+    from edge_rows import edge_raw
+    from pyspark.sql import functions as F
+
+    from tripstar.operators.quality import duplicate_trips
+
+    base = edge_raw(spark).limit(1)
+    copies = (
+        base.withColumn("extra", F.lit(0.0))
+        .unionByName(base.withColumn("extra", F.lit(-0.0)).withColumn("source_file", F.lit("other.csv")))
+        .unionByName(base.withColumn("tip_amount", F.lit(float("nan"))))
+        .unionByName(base.withColumn("tip_amount", F.lit(float("nan"))))
+        .unionByName(base.withColumn("vendorid", F.lit(None).cast("bigint")))
+        .unionByName(base.withColumn("vendorid", F.lit(None).cast("bigint")))
+        .unionByName(base.withColumn("fare_amount", F.lit(1234.5)))
+    )
+    got = sorted((r.copies, r.file_cnt) for r in duplicate_trips(copies).collect())
+    assert got == [(2, 1), (2, 1), (2, 2)]

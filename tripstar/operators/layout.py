@@ -115,11 +115,19 @@ def column_sizes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def compression_report(df: DataFrame, root: str, codecs: tuple[str, ...] = DEFAULT_CODECS) -> DataFrame:
+def compression_report(
+    df: DataFrame, root: str, codecs: tuple[str, ...] = DEFAULT_CODECS, fraction: float = 1.0, seed: int = 17
+) -> DataFrame:
     """How far each column shrinks under each codec: one write per codec,
     then (column_name, codec, bytes, reduction_pct), the reduction being
-    relative to the column's encoded size before compression."""
+    relative to the column's encoded size before compression.
+
+    With ``fraction`` below 1 the measurement runs on a random sample of
+    the rows, which is enough to choose codecs for a very large table.
+    """
     spark = df.sparkSession
+    if fraction < 1.0:
+        df = df.sample(fraction=fraction, seed=seed)
     parts = []
     for codec in codecs:
         path = f"{root}/{codec}"

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstar.operators.fact import OUTSIDE_CALENDAR, SENTINEL_RATE
 from tripstar.operators.joins import bounded_rows
@@ -108,14 +109,35 @@ def load_audit_by_file(classified: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash(df: DataFrame, cols: list[str]):
+    """64-bit hash of ``cols`` that agrees with grouping equality: -0.0 and
+    0.0 hash alike, and so does every NaN, as grouping treats each as one
+    value."""
+    parts = []
+    for c in cols:
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            value = F.col(c)
+            parts.append(F.when(F.isnan(value), F.lit(float("nan"))).when(value == 0, F.lit(0.0)).otherwise(value))
+        else:
+            parts.append(F.col(c))
+    return F.xxhash64(*parts)
+
+
 def duplicate_trips(raw: DataFrame, trip_cols: list[str] = RAW_TRIP_COLUMNS) -> DataFrame:
     """Trips (equal in every trip column, nulls equal) that occur in two or
     more rows, with copies and the number of distinct landing files.
 
-    Partial aggregation collapses copies inside each task before the
-    shuffle, so even a trip repeated in a third of all rows moves few rows.
+    Almost every trip is unique, so grouping whole rows would shuffle the
+    whole table.  Instead, repeated 64-bit row hashes are found first (only
+    hashes are shuffled), and whole rows are grouped only for rows with such
+    a hash; the exact grouping drops hash collisions.  Partial aggregation
+    collapses copies inside each task, so a trip repeated in a third of all
+    rows still moves few rows.
     """
-    per_file = raw.groupBy(*trip_cols, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    hashed = raw.withColumn("_h", _row_hash(raw, trip_cols))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    per_file = candidates.groupBy(*trip_cols, "source_file").agg(F.count(F.lit(1)).alias("_n"))
     per_trip = per_file.groupBy(*trip_cols).agg(
         F.sum("_n").alias("copies"), F.count("source_file").alias("file_cnt")
     )
