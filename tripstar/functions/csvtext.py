@@ -44,18 +44,18 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(clean), lambda name: F.lower(F.trim(name)))
 
 
-def typed_field(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """(value, ok) for one field: an empty field is null and ok; other text
-    must parse as ``data_type`` exactly, without trimming."""
-    empty = text.isNull() | (text == "")
+def typed_field(text: Column, data_type: T.DataType) -> Column:
+    """The field's value: null for an empty or unparsable field.  Text must
+    parse as ``data_type`` exactly, without trimming."""
     if isinstance(data_type, (T.LongType, T.IntegerType)):
-        value = F.when(text.rlike(_INTEGER), text.try_cast(data_type))
-    elif isinstance(data_type, T.DoubleType):
-        value = F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
-    elif isinstance(data_type, T.TimestampNTZType):
-        value = F.when(text.rlike(_TIMESTAMP), text.try_cast(data_type))
-    else:
-        value = text
-    value = F.when(~empty, value)
-    ok = empty | value.isNotNull()
-    return value, ok
+        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    if isinstance(data_type, T.DoubleType):
+        return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.when(text.rlike(_TIMESTAMP), text.try_cast(data_type))
+    return F.when(text != "", text)
+
+
+def field_ok(text: Column, value: Column) -> Column:
+    """True when a field is empty (null) or its text parsed."""
+    return text.isNull() | (text == "") | value.isNotNull()

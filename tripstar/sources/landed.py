@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.functions.csvtext import header_names, split_fields, strip_line_end, typed_field
+from tripstar.functions.csvtext import field_ok, header_names, split_fields, strip_line_end, typed_field
 from tripstar.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_FIELDS
 
 
@@ -83,15 +83,13 @@ def _parsed(lines: DataFrame) -> DataFrame:
     parts = []
     for i, (name, data_type) in enumerate(RAW_TRIP_FIELDS):
         text = F.get(F.col("_fields"), F.get(F.col("_pos"), F.lit(i)))
-        value, _ = typed_field(text, data_type)
-        parts += [value.alias(name), text.alias(f"_t{i}")]
+        parts += [typed_field(text, data_type).alias(name), text.alias(f"_t{i}")]
     same_width = F.col("_width").isNotNull() & (F.size("_fields") == F.col("_width"))
     typed = F.inline(F.array(F.struct(*parts, same_width.alias("_same_width"))))
     out = staged.select("source_file", "line_number", "line", typed)
     checks = [F.col("_same_width")]
     for i, (name, _) in enumerate(RAW_TRIP_FIELDS):
-        text = F.col(f"_t{i}")
-        checks.append(text.isNull() | (text == "") | F.col(name).isNotNull())
+        checks.append(field_ok(F.col(f"_t{i}"), F.col(name)))
     ok = reduce(lambda a, b: a & b, [F.coalesce(c, F.lit(False)) for c in checks])
     return out.select("source_file", "line_number", "line", *[n for n, _ in RAW_TRIP_FIELDS], ok.alias("_ok"))
 
