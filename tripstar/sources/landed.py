@@ -64,8 +64,12 @@ def spread(df: DataFrame) -> DataFrame:
     partitions and is left as it is, so the extra shuffle only happens when
     it buys parallelism.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access keep the scan's partitioning
+    return df.repartition(cores) if partitions < cores else df
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
