@@ -6,15 +6,12 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parent))
-
-from tripstar.session import local_session  # noqa: E402
+from tripstar.session import local_session
 
 
 def data_root() -> Path:
