@@ -52,3 +52,10 @@ def test_top_zones_ranks(spark, odd_dir):
         mine = sorted((r for r in rows if r.role == role), key=lambda r: r.zone_rank)
         assert [r.zone_rank for r in mine] == list(range(1, len(mine) + 1))
         assert _is_sorted(mine, lambda r: (-r.ride_cnt, r.location_id))
+
+
+def test_trip_duration_by_hour(spark, odd_dir):
+    rows = jobs.trip_duration_stats(spark, odd_dir).collect()
+    assert [r.hour for r in rows] == sorted(r.hour for r in rows)
+    assert sum(r.ride_cnt for r in rows) == jobs.build_rides_fact(spark, odd_dir).count()
+    assert sum(r.negative_cnt for r in rows) > 0

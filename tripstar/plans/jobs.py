@@ -373,3 +373,19 @@ def month_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_landing_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows of the good lines of the delivered CSV files."""
     return fact.rides_fact(landed.parse_landed_csv(landed_lines(spark, data_dir)), period=DEFAULT_PERIOD)
+
+
+def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    classified = fact.classify_rows(trip_records(spark, data_dir), period=DEFAULT_PERIOD)
+    return reports.trip_duration_stats(classified.where(classified.reject_reason.isNull()))
+
+
+def tip_rate_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = trip_records(spark, data_dir)
+    return reports.tip_rate_by_payment_type(
+        fact.rides_fact(raw, period=DEFAULT_PERIOD), dimensions.payment_type_dim(raw)
+    )
+
+
+def service_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.service_zone_demand(rides_fact(spark, data_dir), zone_lookup(spark, data_dir))

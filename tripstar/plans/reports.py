@@ -274,3 +274,40 @@ def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -
     """First ``n`` rows in a stated order (all columns, ascending, nulls first)."""
     keys = order_by or df.columns
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).limit(n)
+
+
+def trip_duration_stats(kept_raw: DataFrame) -> DataFrame:
+    """Meter time per pickup hour of day over raw trips the fact keeps:
+    trips, mean minutes between pickup and drop-off, and the trips whose
+    meter ran backwards or for a day or more."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    per = kept_raw.groupBy(F.hour("tpep_pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("ride_cnt"),
+        (F.avg(micros) / 60_000_000).alias("avg_duration_min"),
+        F.count_if(micros < 0).alias("negative_cnt"),
+        F.count_if(micros >= 86_400_000_000).alias("multi_day_cnt"),
+    )
+    return sort_small(per, "hour")
+
+
+def tip_rate_by_payment_type(fact: DataFrame, payment_dim: DataFrame) -> DataFrame:
+    """Per labelled payment type, over trips with a positive fare: trips and
+    summed tips as a percentage of summed fares (cash tips are not
+    recorded, so cash shows close to zero)."""
+    sums = fact.where(F.col("fare_amount") > 0).groupBy("payment_type_id").agg(
+        F.count(F.lit(1)).alias("ride_cnt"), F.sum("tip_amount").alias("_tips"), F.sum("fare_amount").alias("_fares")
+    )
+    joined = sums.join(broadcast_if_bounded(payment_dim), "payment_type_id", "inner")
+    rate = F.round(F.try_divide(F.col("_tips") * 100, F.col("_fares")), 2)
+    return joined.select("payment_type_id", "payment_type_name", "ride_cnt", rate.alias("tip_rate_pct"))
+
+
+def service_zone_demand(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per service zone and hour of day; every matching zone row
+    counts, a null service zone is its own group, unknown zones drop out."""
+    counts = fact.groupBy(
+        F.col("pickup_location_id").alias("location_id"), key_hour("pickup_datetime_id").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    service = broadcast_if_bounded(zones.select(F.col("location_id").cast("int").alias("location_id"), "service_zone"))
+    joined = counts.join(service, "location_id", "inner")
+    return joined.groupBy("service_zone", "hour").agg(F.sum("_n").alias("ride_cnt"))
