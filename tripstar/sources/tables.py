@@ -24,7 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed trip records with lower-case column names."""
     df = read_table(spark, data_dir, "trip_records")
-    return df.toDF(*[c.lower() for c in df.columns])
+    lower = [c.lower() for c in df.columns]
+    return df if lower == df.columns else df.toDF(*lower)
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
