@@ -124,7 +124,7 @@ def test_location_load_all_or_nothing(spark, odd_dir):
         r.location_id is None or len((r.borough or "").encode()) > 20 or len((r.zone or "").encode()) > 50
         or len((r.service_zone or "").encode()) > 15 for r in bad
     )
-    assert not spark.catalog.tableExists(star.locations.replace("`", ""))
+    assert spark.table(star.locations).count() == 0
     clean = zones.subtract(err.value.rows)
     stored = warehouse.load_location_dim(zones.join(clean, zones.columns, "left_semi"), star.locations)
     assert same_multiset(rows(stored), rows(zones.join(clean, zones.columns, "left_semi")))[0]
@@ -147,3 +147,18 @@ def test_jdbc_delivery_appends(spark, sf_small):
     assert first.schema == fact.schema or [f.name for f in first.schema] == fact.columns
     assert same_multiset(rows(first), rows(fact))[0]
     assert warehouse.deliver_to_warehouse(fact, url, "rides_fact").count() == 2 * fact.count()
+
+
+def test_code_dimension_stored_with_csv_copy(spark, sf_small, scratch):
+    from tripstar.operators import dimensions
+    from tripstar.schemas import RATE_CODE_DIM_SCHEMA
+    from tripstar.sources.tables import scan_csv
+
+    star, _ = warehouse.new_star(spark, "codes_test")
+    dim = dimensions.rate_code_dim(trip_records(spark, sf_small))
+    stored = warehouse.store_code_dimension(dim, star.rate_codes, RATE_CODE_DIM_SCHEMA, f"{scratch}/rate.csv")
+    copy = scan_csv(spark, f"{scratch}/rate.csv", RATE_CODE_DIM_SCHEMA)
+    assert same_multiset(rows(copy), rows(stored))[0]
+    assert sorted(r.rate_code_id for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
+    again = warehouse.store_code_dimension(dim, star.rate_codes, RATE_CODE_DIM_SCHEMA, f"{scratch}/rate.csv")
+    assert again.count() == 6 and scan_csv(spark, f"{scratch}/rate.csv", RATE_CODE_DIM_SCHEMA).count() == 6

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstar.operators import dimensions, fact, layout, profiling, quality
 from tripstar.operators.fact import Period
 from tripstar.plans import reports, warehouse
-from tripstar.schemas import FACT_REQUIRED_COLUMNS, LOCATION_WIDTHS
+from tripstar.schemas import (
+    FACT_REQUIRED_COLUMNS,
+    LOCATION_WIDTHS,
+    PAYMENT_TYPE_DIM_SCHEMA,
+    RATE_CODE_DIM_SCHEMA,
+)
 from tripstar.session import fresh_dir, fresh_name
 from tripstar.sources import landed, sinks
 from tripstar.streaming import incremental
@@ -144,11 +149,19 @@ def build_rides_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_rate_code_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.rate_code_dim(trip_records(spark, data_dir))
+    """The rate-code dimension, stored as a table and as a CSV copy."""
+    star, root = warehouse.new_star(spark, "rate_codes")
+    dim = dimensions.rate_code_dim(trip_records(spark, data_dir))
+    return warehouse.store_code_dimension(dim, star.rate_codes, RATE_CODE_DIM_SCHEMA, f"{root}/rate_code_dim.csv")
 
 
 def build_payment_type_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.payment_type_dim(trip_records(spark, data_dir))
+    """The payment-type dimension, stored as a table and as a CSV copy."""
+    star, root = warehouse.new_star(spark, "payment_types")
+    dim = dimensions.payment_type_dim(trip_records(spark, data_dir))
+    return warehouse.store_code_dimension(
+        dim, star.payment_types, PAYMENT_TYPE_DIM_SCHEMA, f"{root}/payment_type_dim.csv"
+    )
 
 
 def build_datetime_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,8 +384,11 @@ def month_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_landing_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows of the good lines of the delivered CSV files."""
-    return fact.rides_fact(landed.parse_landed_csv(landed_lines(spark, data_dir)), period=DEFAULT_PERIOD)
+    """Fact rows of the good lines of the delivered CSV files; bad lines are
+    written to a quarantine folder first."""
+    good, bad = landed.split_landed_csv(landed_lines(spark, data_dir))
+    bad.write.parquet(fresh_dir(spark, "csv_quarantine") + "/load_errors")
+    return fact.rides_fact(good, period=DEFAULT_PERIOD)
 
 
 def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,20 +151,33 @@ def load_star_schema(raw: DataFrame, period: Period, star: StarSchema, staging:
 def load_location_dim(zones: DataFrame, table: str) -> DataFrame:
     """Load the supplied zone list all or nothing.
 
-    Rows with a null id or a label wider than declared (UTF-8 bytes) make
-    the job fail before the table is touched; the exception carries every
-    offending row.  Otherwise the table is dropped, recreated with its
-    declared widths and loaded with the rows unchanged (repeated ids kept).
+    The table is dropped and recreated with its declared widths first.
+    Rows with a null id or a label wider than declared (UTF-8 bytes) then
+    make the job fail with the table empty; the exception carries every
+    offending row.  Otherwise the rows are stored unchanged (repeated ids
+    kept).
     """
     spark = zones.sparkSession
+    sinks.recreate_table(spark, table, LOCATION_DIM_SCHEMA, ("location_id",), LOCATION_WIDTHS)
     offenders = quality.width_violations(zones, ["location_id"], LOCATION_WIDTHS)
     if offenders.limit(1).count():
         raise LoadRejected("zone list breaks a declared width or NOT NULL rule; nothing stored", offenders)
-    sinks.recreate_table(spark, table, LOCATION_DIM_SCHEMA, ("location_id",), LOCATION_WIDTHS)
     dimensions.location_dim(zones).write.insertInto(table)
     return spark.table(table)
 
 
+def store_code_dimension(dim: DataFrame, table: str, schema: T.StructType, csv_path: str) -> DataFrame:
+    """Store a code dimension as a typed table (recreated) and as a CSV copy
+    with a header line, replacing earlier output; returns the stored rows.
+    A code dimension holds at most one row per label, so the copy is one
+    file."""
+    spark = dim.sparkSession
+    sinks.recreate_table(spark, table, schema, (schema.fields[0].name,))
+    dim.write.insertInto(table)
+    sinks.sink_csv(spark.table(table).coalesce(1), csv_path)
+    return spark.table(table)
+
+
 def write_quarantine(raw: DataFrame, period: Period, path: str) -> DataFrame:
     """Store the raw rows the fact load rejects, with their reason, and
     return the stored rows."""
