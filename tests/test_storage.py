@@ -97,19 +97,19 @@ def test_split_month_by_day_replaces_only_written_days(spark, sf_small, scratch)
 
 
 def test_star_schema_load_is_a_recreation(spark, sf_small):
-    star, root = warehouse.new_star(spark, "star_test")
+    star, _ = warehouse.new_star(spark, "star_test")
     raw = trip_records(spark, sf_small)
-    once = warehouse.load_star_schema(raw, jobs.DEFAULT_PERIOD, star, f"{root}/s1").count()
-    twice = warehouse.load_star_schema(raw, jobs.DEFAULT_PERIOD, star, f"{root}/s2").count()
+    once = warehouse.load_star_schema(raw, jobs.DEFAULT_PERIOD, star).count()
+    twice = warehouse.load_star_schema(raw, jobs.DEFAULT_PERIOD, star).count()
     assert once == twice == jobs.rides_fact(spark, sf_small).count()
     assert spark.table(star.calendar).count() == 721
 
 
 def test_star_schema_refuses_null_ids(spark):
-    star, root = warehouse.new_star(spark, "star_null_test")
+    star, _ = warehouse.new_star(spark, "star_null_test")
     raw = edge_raw(spark).withColumn("pulocationid", F.when(F.col("extra") == 5, None).otherwise(F.col("pulocationid")))
     with pytest.raises(warehouse.LoadRejected) as err:
-        warehouse.load_star_schema(raw, PERIOD, star, f"{root}/staging")
+        warehouse.load_star_schema(raw, PERIOD, star)
     assert err.value.rows.count() == 1
     assert spark.table(star.fact).count() == 0
 
@@ -131,8 +131,8 @@ def test_location_load_all_or_nothing(spark, odd_dir):
 
 
 def test_cleared_fact_keeps_definition(spark, sf_small):
-    star, root = warehouse.new_star(spark, "clear_test")
-    warehouse.load_star_schema(trip_records(spark, sf_small), jobs.DEFAULT_PERIOD, star, f"{root}/staging")
+    star, _ = warehouse.new_star(spark, "clear_test")
+    warehouse.load_star_schema(trip_records(spark, sf_small), jobs.DEFAULT_PERIOD, star)
     schema = spark.table(star.fact).schema
     sinks.clear_table(spark, star.fact)
     assert spark.table(star.fact).count() == 0 and spark.table(star.fact).schema == schema

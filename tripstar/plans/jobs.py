@@ -282,13 +282,13 @@ def split_month_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    star, root = warehouse.new_star(spark, "star")
-    return warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star, f"{root}/staging")
+    star, _ = warehouse.new_star(spark, "star")
+    return warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star)
 
 
 def clear_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    star, root = warehouse.new_star(spark, "star")
-    warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star, f"{root}/staging")
+    star, _ = warehouse.new_star(spark, "star")
+    warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star)
     sinks.clear_table(spark, star.fact)
     return spark.table(star.fact)
 
@@ -361,10 +361,8 @@ def deliver_fact_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    star, root = warehouse.new_star(spark, "monthly")
-    return warehouse.monthly_reporting_run(
-        trip_records(spark, data_dir), zone_lookup(spark, data_dir), DEFAULT_PERIOD, star, f"{root}/staging"
-    )
+    star, _ = warehouse.new_star(spark, "monthly")
+    return warehouse.monthly_reporting_run(trip_records(spark, data_dir), zone_lookup(spark, data_dir), DEFAULT_PERIOD, star)
 
 
 def month_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,25 +116,24 @@ def recreate_star_tables(spark: SparkSession, star: StarSchema) -> None:
     sinks.recreate_table(spark, star.payment_types, PAYMENT_TYPE_DIM_SCHEMA, ("payment_type_id",))
 
 
-def append_fact_checked(fact: DataFrame, table: str, staging: str) -> None:
+def append_fact_checked(fact: DataFrame, table: str) -> None:
     """Append fact rows after checking the NOT NULL ids.
 
-    The rows are written once to ``staging`` while an observation counts
-    nulls in the required columns; only when none is found are the staged
-    rows appended, so a failed check appends nothing.
+    The check is one aggregate over the id columns only (column pruning
+    keeps it a narrow scan); the append is one write.  Nothing is appended
+    when a required id is null, and the exception carries the offending
+    rows.  The raw input must not change while the job runs, as for any
+    batch load.
     """
-    seen = Observation("required_nulls")
-    counted = fact.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_REQUIRED_COLUMNS])
-    counted.write.mode("overwrite").parquet(staging)
-    nulls = {c: n for c, n in seen.get.items() if n}
-    if nulls:
-        spark = fact.sparkSession
-        bad = spark.read.parquet(staging).where(" OR ".join(f"`{c}` IS NULL" for c in nulls))
-        raise LoadRejected(f"fact rows with null required ids, nothing appended: {nulls}", bad)
-    fact.sparkSession.read.parquet(staging).select(*FACT_SCHEMA.fieldNames()).write.insertInto(table)
-
-
-def load_star_schema(raw: DataFrame, period: Period, star: StarSchema, staging: str) -> DataFrame:
+    nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_REQUIRED_COLUMNS]).first().asDict()
+    bad = {c: n for c, n in nulls.items() if n}
+    if bad:
+        offenders = fact.where(" OR ".join(f"`{c}` IS NULL" for c in bad))
+        raise LoadRejected(f"fact rows with null required ids, nothing appended: {bad}", offenders)
+    fact.write.insertInto(table)
+
+
+def load_star_schema(raw: DataFrame, period: Period, star: StarSchema) -> DataFrame:
     """Recreate the star tables, load the calendar and both code dimensions,
     then append the fact made against the stored calendar.  Running it again
     recreates the tables, so rows are never appended twice."""
@@ -144,7 +143,7 @@ def load_star_schema(raw: DataFrame, period: Period, star: StarSchema, staging:
     dimensions.rate_code_dim(raw).write.insertInto(star.rate_codes)
     dimensions.payment_type_dim(raw).write.insertInto(star.payment_types)
     fact = rides_fact(raw, calendar=spark.table(star.calendar), period=period)
-    append_fact_checked(fact, star.fact, staging)
+    append_fact_checked(fact, star.fact)
     return spark.table(star.fact)
 
 
@@ -243,7 +242,7 @@ REPORTS = (
 )
 
 
-def monthly_reporting_run(raw: DataFrame, zones: DataFrame, period: Period, star: StarSchema, staging: str) -> DataFrame:
+def monthly_reporting_run(raw: DataFrame, zones: DataFrame, period: Period, star: StarSchema) -> DataFrame:
     """Raw month -> stored star schema -> the eleven reports, each stored as
     ``report_<name>`` in the star's database.  Returns one row per report:
     report_name, table_name and row_cnt.
@@ -252,7 +251,7 @@ def monthly_reporting_run(raw: DataFrame, zones: DataFrame, period: Period, star
     rejected, the borough report reads the supplied list as delivered.
     """
     spark = raw.sparkSession
-    load_star_schema(raw, period, star, staging)
+    load_star_schema(raw, period, star)
     try:
         locations = load_location_dim(zones, star.locations)
     except LoadRejected:
