@@ -93,6 +93,15 @@ def test_incremental_csv_ingest(spark, sf_small, scratch):
     raw_again = rows(incremental.incremental_csv_ingest(spark, *args))
     assert same_multiset(raw, rows(landed.parse_landed_csv(lines)))[0]
     assert len(raw_again) == len(raw)
+
+    # A crash after both writes and before the commit: drop the last commit and rerun.
+    commits = f"{scratch}/checkpoint/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    replayed = rows(incremental.incremental_csv_ingest(spark, *args))
+    assert same_multiset(replayed, raw)[0]
     errors = rows(incremental.read_quarantine(spark, f"{scratch}/quarantine"))
     assert same_multiset(errors, rows(landed.csv_load_errors(lines)))[0]
 
