@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.time import hour_key, ntz_literal
 from tripstar.operators.dimensions import datetime_dim
-from tripstar.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_bounded
+from tripstar.operators.joins import BROADCAST_ROW_LIMIT, bounded_rows
 from tripstar.schemas import (
     FACT_COLUMNS,
     FACT_FLOAT_COLUMNS,
@@ -98,7 +98,8 @@ def calendar_keys(spark: SparkSession, calendar: DataFrame | None, period: Perio
             raise ValueError("give a calendar or a period")
         keys = period.calendar(spark).select("datetime_id")
         return F.broadcast(keys) if period.hours <= BROADCAST_ROW_LIMIT else keys
-    return broadcast_if_bounded(calendar.select("datetime_id").distinct())
+    keys = calendar.select("datetime_id").distinct()
+    return F.broadcast(keys) if bounded_rows(calendar) else keys
 
 
 def rides_fact(raw: DataFrame, calendar: DataFrame | None = None, period: Period | None = None) -> DataFrame:
