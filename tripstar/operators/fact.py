@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ class Period:
         return int((self.end - self.start).total_seconds() // 3600) + 1
 
     def calendar(self, spark: SparkSession) -> DataFrame:
-        return datetime_dim(spark, self.start, self.end)
+        """The period's hourly calendar, built once per session."""
+        return _calendar(spark, self.start, self.end)
 
     def covers(self, ts: Column) -> Column:
         """True when ``ts`` floored to the hour is a calendar hour.
@@ -54,6 +56,11 @@ class Period:
         return (ts >= ntz_literal(self.start)) & (ts < ntz_literal(self.end + dt.timedelta(hours=1)))
 
 
+@lru_cache(maxsize=32)
+def _calendar(spark: SparkSession, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    return datetime_dim(spark, start, end)
+
+
 def fill(column: str, value: float) -> Column:
     """``column`` with null and NaN replaced by ``value``."""
     return F.coalesce(F.nanvl(F.col(column), F.lit(None).cast("double")), F.lit(value))
@@ -64,8 +71,13 @@ def filled_rate_code() -> Column:
     return fill("ratecodeid", FILL_DEFAULTS["ratecodeid"]).cast("int")
 
 
-def fact_columns() -> list[Column]:
-    """The 18 fact columns, in stored order, from a keyed raw row."""
+@lru_cache(maxsize=1)
+def fact_columns() -> tuple[Column, ...]:
+    """The 18 fact columns, in stored order, from a keyed raw row.
+
+    The expressions never change, so they are built once per process
+    instead of with a few hundred gateway calls per plan.
+    """
     exprs = {
         "pickup_datetime_id": F.col("pickup_datetime_id"),
         "dropoff_datetime_id": F.col("dropoff_datetime_id"),
@@ -77,18 +89,21 @@ def fact_columns() -> list[Column]:
     for name in FACT_FLOAT_COLUMNS:
         value = fill(name, FILL_DEFAULTS[name]) if name in FILL_DEFAULTS else F.col(name)
         exprs[name] = value.cast("float")
-    return [exprs[name].alias(name) for name in FACT_COLUMNS]
+    return tuple(exprs[name].alias(name) for name in FACT_COLUMNS)
+
+
+@lru_cache(maxsize=1)
+def _key_columns() -> tuple[tuple[str, Column], ...]:
+    return (
+        ("pickup_datetime_id", hour_key("tpep_pickup_datetime")),
+        ("dropoff_datetime_id", hour_key("tpep_dropoff_datetime")),
+        ("rate_code_id", filled_rate_code()),
+    )
 
 
 def with_keys(raw: DataFrame) -> DataFrame:
     """Raw rows plus both hour keys and the filled rate code."""
-    return raw.withColumns(
-        {
-            "pickup_datetime_id": hour_key("tpep_pickup_datetime"),
-            "dropoff_datetime_id": hour_key("tpep_dropoff_datetime"),
-            "rate_code_id": filled_rate_code(),
-        }
-    )
+    return raw.withColumns(dict(_key_columns()))
 
 
 def calendar_keys(spark: SparkSession, calendar: DataFrame | None, period: Period | None) -> DataFrame:

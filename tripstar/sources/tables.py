@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.schemas import LANDED_TRIP_COLUMNS
+from tripstar.schemas import LANDED_TRIP_COLUMNS, LANDED_TRIP_SCHEMA
 
 RAW_TABLES = ("trip_records", "landed_lines", "zone_lookup")
 
@@ -22,10 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed trip records with lower-case column names."""
-    df = read_table(spark, data_dir, "trip_records")
-    lower = [c.lower() for c in df.columns]
-    return df if lower == df.columns else df.toDF(*lower)
+    """Landed trip records, read with their declared schema.
+
+    Column names match case-insensitively (``VendorID`` reads as
+    ``vendorid``), and no footer has to be read to learn the schema.
+    """
+    return spark.read.schema(LANDED_TRIP_SCHEMA).parquet(f"{data_dir.rstrip('/')}/trip_records.parquet")
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
