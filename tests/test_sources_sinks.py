@@ -77,3 +77,20 @@ def test_apply_mapping_checks_source_types(spark):
     )
     with pytest.raises(TypeError):
         apply_mapping(raw, [("vendorid", "double", "vendor_id", "int")])
+
+
+def test_register_source_infers_and_registers(spark, tmp_path):
+    from tripstar.sources.catalog import register_source
+
+    folder = tmp_path / "landing" / "day=1"
+    folder.mkdir(parents=True)
+    # Made-up delivery: a header with a byte-order mark and mixed case.
+    (folder / "rides.csv").write_text(
+        "\ufeffVendorID,trip_distance,store_and_fwd_flag\n1,2.5,N\n2,0.75,Y\n", encoding="utf-8"
+    )
+    table = fresh_name("landed")
+    registered = register_source(spark, str(tmp_path / "landing"), table)
+    assert [(f.name, f.dataType.simpleString()) for f in registered.schema.fields] == [
+        ("vendorid", "int"), ("trip_distance", "double"), ("store_and_fwd_flag", "string")
+    ]
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(1, 2.5, "N"), (2, 0.75, "Y")]

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in rows, that is broadcast to every executor.  The
+# warehouse's dimensions are far below it (266 zones, 8,784 hours in a
+# year, a handful of codes); a few narrow columns at this bound stay in the
+# tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def with_row_bound(df: DataFrame, max_rows: int) -> DataFrame:
