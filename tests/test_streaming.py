@@ -114,3 +114,15 @@ def test_month_to_fact_excludes_the_31st(spark, sf_small):
 
 def test_line_schema_matches_table(spark, sf_small):
     assert landed_lines(spark, sf_small).schema == LANDED_LINE_SCHEMA
+
+
+def test_incremental_fact_load_from_parquet_landing(spark, sf_small, scratch, waves):
+    early, late = waves
+    landing = f"{scratch}/landing"
+    args = (landing, f"{scratch}/fact", f"{scratch}/checkpoint")
+    kwargs = {"calendar": jobs.DEFAULT_PERIOD.calendar, "period": jobs.DEFAULT_PERIOD, "fmt": "parquet"}
+    early.write.mode("append").partitionBy("source_file").parquet(landing)
+    incremental.incremental_fact_load(spark, *args, **kwargs)
+    late.write.mode("append").partitionBy("source_file").parquet(landing)
+    got = rows(incremental.incremental_fact_load(spark, *args, **kwargs))
+    assert same_multiset(got, rows(jobs.build_rides_fact(spark, sf_small)))[0]

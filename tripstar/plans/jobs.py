@@ -403,3 +403,7 @@ def tip_rate_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.service_zone_demand(rides_fact(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def revenue_by_zone_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_by_zone_and_day(rides_fact(spark, data_dir))

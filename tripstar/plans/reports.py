@@ -311,3 +311,16 @@ def service_zone_demand(fact: DataFrame, zones: DataFrame) -> DataFrame:
     service = broadcast_if_bounded(zones.select(F.col("location_id").cast("int").alias("location_id"), "service_zone"))
     joined = counts.join(service, "location_id", "inner")
     return joined.groupBy("service_zone", "hour").agg(F.sum("_n").alias("ride_cnt"))
+
+
+def revenue_by_zone_and_day(fact: DataFrame) -> DataFrame:
+    """Per pickup zone and pickup date: trips, summed recorded totals, and
+    the refunds among them (negative totals) with their sum, so reversals
+    stay visible in a revenue map."""
+    total = F.col("total_amount")
+    return fact.groupBy("pickup_location_id", key_date("pickup_datetime_id").alias("ride_date")).agg(
+        F.count(F.lit(1)).alias("ride_cnt"),
+        F.sum(total).alias("total_amount_sum"),
+        F.count_if(total < 0).alias("refund_cnt"),
+        F.sum(F.when(total < 0, total).otherwise(F.lit(0.0))).alias("refund_sum"),
+    )

@@ -67,15 +67,16 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
 
 
-def landing_csv_stream(spark: SparkSession, landing: str, schema: T.StructType = LANDED_TRIP_SCHEMA) -> DataFrame:
-    """New trip CSV files under ``landing`` (``key=value`` folders fill the
-    schema's columns of that name), oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(landing)
-    )
+def landing_stream(
+    spark: SparkSession, landing: str, schema: T.StructType = LANDED_TRIP_SCHEMA, fmt: str = "csv"
+) -> DataFrame:
+    """New trip files under ``landing``, oldest first: CSV with a header
+    line, or Parquet.  ``key=value`` folders fill the schema's columns of
+    that name."""
+    reader = spark.readStream.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+    return reader.format(fmt).load(landing)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -91,6 +92,7 @@ def incremental_fact_load(
     calendar: Callable[[SparkSession], DataFrame],
     period: Period | None = None,
     schema: T.StructType = LANDED_TRIP_SCHEMA,
+    fmt: str = "csv",
 ) -> DataFrame:
     """Turn every trip file landed since the last run into fact rows and
     append them to ``target``; returns the whole fact table.
@@ -104,7 +106,7 @@ def incremental_fact_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         write_batch(rides_fact(batch, calendar=calendar(spark), period=period), target, batch_id)
 
-    _run(landing_csv_stream(spark, landing, schema).writeStream.foreachBatch(load), checkpoint)
+    _run(landing_stream(spark, landing, schema, fmt).writeStream.foreachBatch(load), checkpoint)
     return read_target(spark, target, FACT_SCHEMA)
 
 
@@ -150,6 +152,7 @@ def hourly_rides_stream(
     calendar: Callable[[SparkSession], DataFrame],
     period: Period | None = None,
     schema: T.StructType = LANDED_TRIP_SCHEMA,
+    fmt: str = "csv",
 ) -> DataFrame:
     """Keep trips per pickup hour of day current as trip files land.
 
@@ -159,7 +162,7 @@ def hourly_rides_stream(
     busiest hour first.
     """
     hours = calendar(spark)
-    facts = rides_fact(landing_csv_stream(spark, landing, schema), calendar=hours, period=period)
+    facts = rides_fact(landing_stream(spark, landing, schema, fmt), calendar=hours, period=period)
     hour_of = broadcast_if_bounded(hours).select(F.col("datetime_id").alias("pickup_datetime_id"), "hour")
     counts = facts.select("pickup_datetime_id").join(hour_of, "pickup_datetime_id").groupBy("hour").agg(
         F.count(F.lit(1)).alias("ride_cnt")
