@@ -32,3 +32,10 @@ def test_matches_reference_sql(spark, request, which, name):
     assert df.columns == cols
     ok, diff = same_multiset(got, want, digits=9)
     assert ok, diff
+
+
+def test_calendar_matches_reference_sql(spark, sf_small):
+    df = jobs.datetime_dim(spark)
+    cols, want = duckdb_rows(sf_small, reference_sql("datetime_dim"))
+    assert df.columns == cols
+    assert same_multiset([tuple(r) for r in df.collect()], want)[0]

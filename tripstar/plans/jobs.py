@@ -37,6 +37,7 @@ def rides_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERI
 
 
 def datetime_dim(spark: SparkSession, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The hourly calendar of the load period (a parameter, not data)."""
     return period.calendar(spark)
 
 
@@ -164,10 +165,6 @@ def build_payment_type_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_datetime_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return datetime_dim(spark)
-
-
 # --- profiling -------------------------------------------------------------------
 
 
