@@ -1,10 +1,9 @@
 """Warehouse jobs: landing splits, star-schema loads, quarantine, layout,
 delivery to an external database and the monthly reporting run.
 
-Jobs write under a folder they are given; the ``*_job`` functions that take
-only a session and an input folder create a fresh folder and catalog
-database under the cluster's shared folder (``spark.checkpoint.dir``), so
-runs never collide.
+Jobs write under the folders and tables they are given.  ``new_star``
+creates a fresh folder and catalog database under the cluster's shared
+folder (``spark.checkpoint.dir``) for one run, so runs never collide.
 """
 
 from __future__ import annotations
