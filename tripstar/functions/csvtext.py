@@ -38,10 +38,13 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, inner).otherwise(field)
 
 
-def header_names(line: Column) -> Column:
-    """Normalised header names: byte-order mark, blanks and CR removed, lower case."""
+def header_names(line: Column, quoted: bool = True) -> Column:
+    """Normalised header names: byte-order mark, blanks and CR removed, lower
+    case.  With ``quoted`` the header is split with CSV quoting, as data
+    lines are; otherwise on every comma."""
     clean = F.regexp_replace(strip_line_end(line), r"^\uFEFF", "")
-    return F.transform(split_fields(clean), lambda name: F.lower(F.trim(name)))
+    names = split_fields(clean) if quoted else F.split(clean, ",", -1)
+    return F.transform(names, lambda name: F.lower(F.trim(name)))
 
 
 def typed_field(text: Column, data_type: T.DataType) -> Column:

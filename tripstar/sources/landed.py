@@ -23,10 +23,10 @@ from tripstar.functions.csvtext import field_ok, header_names, split_fields, str
 from tripstar.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_FIELDS
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, quoted: bool = True) -> DataFrame:
     """One row per file: source_file and its normalised header names."""
     first = lines.where(F.col("line_number") == 1)
-    return first.select("source_file", header_names(F.col("line")).alias("header"))
+    return first.select("source_file", header_names(F.col("line"), quoted).alias("header"))
 
 
 def field_positions(lines: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def check_headers(lines: DataFrame, expected: list[str] = RAW_TRIP_COLUMNS) -> D
     list in order."""
     want = F.array(*[F.lit(c) for c in expected])
     h = F.col("header")
-    return headers(lines).select(
+    return headers(lines, quoted=False).select(
         "source_file",
         F.array_sort(F.array_except(want, h)).alias("missing_columns"),
         F.array_sort(F.array_except(h, want)).alias("extra_columns"),
