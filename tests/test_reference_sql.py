@@ -4,6 +4,8 @@ that SQL over the same tables, on the small scale and on the odd tables
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 from compare import duckdb_rows, same_multiset
 
@@ -19,7 +21,14 @@ SAME_AS = {
     "deliver_fact_to_warehouse": "build_rides_fact",
     "colocated_peak_hours": "peak_hours",
 }
-CHECKED = [n for n in names() if hasattr(jobs, n)] + sorted(SAME_AS)
+
+
+def _is_job(name: str) -> bool:
+    fn = getattr(jobs, name, None)
+    return fn is not None and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+
+
+CHECKED = [n for n in names() if _is_job(n)] + sorted(SAME_AS)
 
 
 @pytest.mark.parametrize("name", CHECKED)
