@@ -142,3 +142,26 @@ def test_check_headers(spark):
     assert got["c.csv"] == ([], ["cbd_congestion_fee"], False)
     assert got["d.csv"] == (["congestion_surcharge"], [], False)
     assert "e.csv" not in got
+
+
+def test_field_split_round_trips_csv_quoting(spark):
+    """Random fields written with Python's csv writer split back exactly."""
+    import io
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tripstar.functions.csvtext import split_fields
+
+    rng = random.Random(7)
+    alphabet = 'ab ,"x1.-'
+    rows = []
+    for i in range(400):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(rng.randint(1, 8))]
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(fields)
+        rows.append((i, out.getvalue(), fields))
+    df = spark.createDataFrame([(i, line) for i, line, _ in rows], "i int, line string")
+    got = {r.i: r.f for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    for i, line, fields in rows:
+        assert got[i] == fields, (line, fields, got[i])
