@@ -160,6 +160,8 @@ LOCATION_DIM_SCHEMA = T.StructType(
         T.StructField("service_zone", T.StringType(), True),
     ]
 )
+# The supplied zone list as delivered (every column may hold nulls).
+ZONE_LIST_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True) for f in LOCATION_DIM_SCHEMA.fields])
 # Declared label widths of the location dimension, in UTF-8 bytes.
 LOCATION_WIDTHS = {"borough": 20, "zone": 50, "service_zone": 15}
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.schemas import LANDED_TRIP_COLUMNS, LANDED_TRIP_SCHEMA
+from tripstar.schemas import LANDED_LINE_SCHEMA, LANDED_TRIP_COLUMNS, LANDED_TRIP_SCHEMA, ZONE_LIST_SCHEMA
 
 RAW_TABLES = ("trip_records", "landed_lines", "zone_lookup")
 
@@ -31,11 +31,13 @@ def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_lines")
+    """Delivered CSV files as line records (source_file, line_number, line)."""
+    return spark.read.schema(LANDED_LINE_SCHEMA).parquet(f"{data_dir.rstrip('/')}/landed_lines.parquet")
 
 
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "zone_lookup")
+    """The supplied zone list (location_id, borough, zone, service_zone)."""
+    return spark.read.schema(ZONE_LIST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/zone_lookup.parquet")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
