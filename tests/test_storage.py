@@ -162,3 +162,16 @@ def test_code_dimension_stored_with_csv_copy(spark, sf_small, scratch):
     assert sorted(r.rate_code_id for r in stored.collect()) == [1, 2, 3, 4, 5, 6]
     again = warehouse.store_code_dimension(dim, star.rate_codes, RATE_CODE_DIM_SCHEMA, f"{scratch}/rate.csv")
     assert again.count() == 6 and scan_csv(spark, f"{scratch}/rate.csv", RATE_CODE_DIM_SCHEMA).count() == 6
+
+
+def test_monthly_run_stores_every_report(spark, sf_small):
+    star, _ = warehouse.new_star(spark, "monthly_test")
+    summary = {r.report_name: r for r in warehouse.monthly_reporting_run(
+        trip_records(spark, sf_small), zone_lookup(spark, sf_small), jobs.DEFAULT_PERIOD, star
+    ).collect()}
+    assert set(summary) == set(warehouse.REPORTS)
+    for name in warehouse.REPORTS:
+        stored = rows(spark.table(summary[name].table_name))
+        direct = rows(getattr(jobs, name)(spark, sf_small))
+        assert summary[name].row_cnt == len(stored)
+        assert same_multiset(stored, direct)[0], name
