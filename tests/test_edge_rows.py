@@ -127,3 +127,39 @@ def test_nan_codes_are_filled(spark):
     )
     got = fact.rides_fact(raw, period=PERIOD).first()
     assert (got.rate_code_id, got.passenger_count) == (1, 0)
+
+
+def test_real_cents_are_stored_as_float(spark):
+    raw = edge_raw(spark).limit(1).withColumn("fare_amount", F.lit(0.1))
+    got = fact.rides_fact(raw, period=PERIOD).agg(F.sum("fare_amount").alias("s")).first().s
+    assert got == 0.10000000149011612
+
+
+def test_daily_split_of_edge_rows(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from tripstar.plans.warehouse import split_month_by_day
+
+    path = str(tmp_path / "daily")
+    rows_back = split_month_by_day(edge_raw(spark), dt.datetime(2023, 10, 1), 30, path).collect()
+    assert len(rows_back) == 8
+    assert len([d for d in os.listdir(path) if d.startswith("ride_date=")]) == 5
+
+
+def test_bad_dimension_defects_are_reported(spark):
+    from tripstar.operators import quality
+    from tripstar.schemas import LOCATION_WIDTHS
+
+    # Made-up zone list: a repeated id, a null id and a 21-character borough.
+    zones = spark.createDataFrame(
+        [(1, "North", "A", "Core"), (1, "North", "B", "Core"), (None, "South", "C", "Outer"),
+         (2, "X" * 21, "D", "Core")],
+        "location_id int, borough string, zone string, service_zone string",
+    )
+    keys = {(r.key_value, r.row_cnt) for r in quality.check_primary_key({"location_dim": (zones, "location_id")}).collect()}
+    assert keys == {(1, 2), (None, 1)}
+    rules = {(r.column_name, r.rule): r.violation_cnt for r in
+             quality.check_columns(zones, "location_dim", ["location_id"], LOCATION_WIDTHS).collect()}
+    assert rules[("location_id", "not_null")] == 1 and rules[("borough", "max_len")] == 1
+    assert rules[("zone", "max_len")] == 0 and rules[("service_zone", "max_len")] == 0
