@@ -305,10 +305,16 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.write_quarantine(trip_records(spark, data_dir), DEFAULT_PERIOD, path)
 
 
+def _partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or its parallelism when the
+    setting is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def _clustered_star(spark: SparkSession, data_dir: str) -> warehouse.StarSchema:
     star, _ = warehouse.new_star(spark, "clustered")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    warehouse.write_clustered_star(rides_fact(spark, data_dir), datetime_dim(spark), star, buckets)
+    warehouse.write_clustered_star(rides_fact(spark, data_dir), datetime_dim(spark), star, _partitions(spark))
     return star
 
 
@@ -324,7 +330,7 @@ def redistribute_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     star, _ = warehouse.new_star(spark, "redistribute")
     rides_fact(spark, data_dir).write.saveAsTable(star.fact)
     target = star.table("rides_fact_even")
-    layout.redistribute(spark.table(star.fact), target, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    layout.redistribute(spark.table(star.fact), target, _partitions(spark))
     return spark.table(target)
 
 
