@@ -24,7 +24,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tripstar-tests-")
-    session = local_session(4, shuffle_partitions=4, app="tripstar-tests", conf={"spark.checkpoint.dir": scratch})
+    conf = {"spark.checkpoint.dir": scratch, "spark.sql.warehouse.dir": f"{scratch}/warehouse"}
+    session = local_session(4, shuffle_partitions=4, app="tripstar-tests", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
