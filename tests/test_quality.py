@@ -82,3 +82,10 @@ def test_duplicates_follow_grouping_equality(spark):
     )
     got = sorted((r.copies, r.file_cnt) for r in duplicate_trips(copies).collect())
     assert got == [(2, 1), (2, 1), (2, 2)]
+
+
+def test_late_file_impact_adds_up(spark, odd_dir):
+    rows = jobs.late_file_impact(spark, odd_dir).collect()
+    assert all(r.fact_cnt == r.on_time_cnt + r.late_cnt for r in rows)
+    assert sum(r.fact_cnt for r in rows) == jobs.build_rides_fact(spark, odd_dir).count()
+    assert sum(r.late_cnt for r in rows) > 0

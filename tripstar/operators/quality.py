@@ -152,3 +152,17 @@ def late_arrivals(raw: DataFrame, grace_days: int = 2) -> DataFrame:
     return raw.groupBy(pickup_date.alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("row_cnt"), F.count_if(F.col("file_landed_at") >= deadline).alias("late_cnt")
     )
+
+
+def late_file_impact(kept: DataFrame, grace_days: int = 2) -> DataFrame:
+    """Per pickup date of the rows the fact keeps: fact rows, those whose
+    file landed on time, and those whose file landed at or after midnight
+    ``grace_days`` days after the pickup date, which a load run right after
+    the regular delivery would have missed."""
+    pickup_date = F.to_date("tpep_pickup_datetime")
+    late = F.col("file_landed_at") >= F.date_add(pickup_date, grace_days).cast("timestamp_ntz")
+    return kept.groupBy(pickup_date.alias("ride_date")).agg(
+        F.count(F.lit(1)).alias("fact_cnt"),
+        F.count_if(~late).alias("on_time_cnt"),
+        F.count_if(late).alias("late_cnt"),
+    )

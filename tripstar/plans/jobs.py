@@ -410,3 +410,8 @@ def service_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_zone_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_by_zone_and_day(rides_fact(spark, data_dir))
+
+
+def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    classified = fact.classify_rows(trip_records(spark, data_dir), period=DEFAULT_PERIOD)
+    return quality.late_file_impact(classified.where(classified.reject_reason.isNull()))
