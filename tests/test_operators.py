@@ -68,3 +68,22 @@ def test_location_csv_and_catalog_scan(spark, tmp_path):
     zones.write.saveAsTable(table)
     got = sorted(tuple(r) for r in scan_catalog(spark, table).collect())
     assert got == [(1, "North", "Old Harbour", "Core Zone"), (2, None, "Far Field", None)]
+
+
+def test_hour_key_and_parts_match_python(spark):
+    import random
+
+    from tripstar.functions.time import calendar_parts, hour_key
+
+    rng = random.Random(11)
+    base = dt.datetime(1990, 1, 1)
+    stamps = [base + dt.timedelta(seconds=rng.randrange(0, 150 * 365 * 86400)) for _ in range(2000)]
+    stamps += [dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(2100, 3, 1, 0, 0), dt.datetime(2024, 3, 10, 2, 30)]
+    df = spark.createDataFrame([(s.isoformat(sep=" "),) for s in stamps], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("t")
+    )
+    got = df.select("t", hour_key("t").alias("k"), *calendar_parts("t")).collect()
+    for r in got:
+        s = r.t
+        assert r.k == int(s.strftime("%Y%m%d%H"))
+        assert (r.year, r.month, r.day, r.hour, r.weekday) == (s.year, s.month, s.day, s.hour, s.weekday())
