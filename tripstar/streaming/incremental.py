@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tripstar.operators.fact import Period, rides_fact
 from tripstar.operators.joins import broadcast_if_bounded
+from tripstar.plans.reports import sort_small
 from tripstar.schemas import FACT_SCHEMA, LANDED_LINE_SCHEMA, LANDED_TRIP_SCHEMA, RAW_TRIP_COLUMNS
 from tripstar.sources.landed import split_landed_csv
 from tripstar.sources.tables import CSV_TIMESTAMP_FORMAT
@@ -173,5 +174,5 @@ def hourly_rides_stream(
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     current = spark.read.schema(HOURLY_SCHEMA).parquet(result)
-    return current.orderBy(F.desc("ride_cnt"), F.asc("hour"))
+    return sort_small(current, F.desc("ride_cnt"), F.asc("hour"))
 
