@@ -87,3 +87,12 @@ def test_hour_key_and_parts_match_python(spark):
         s = r.t
         assert r.k == int(s.strftime("%Y%m%d%H"))
         assert (r.year, r.month, r.day, r.hour, r.weekday) == (s.year, s.month, s.day, s.hour, s.weekday())
+
+
+def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
+    from tripstar.__main__ import job_names, main
+
+    assert {"peak_hours", "load_star_schema", "parse_landed_csv"} <= set(job_names())
+    out = str(tmp_path / "peak_hours")
+    assert main(["peak_hours", sf_small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 24
