@@ -129,10 +129,12 @@ def incremental_csv_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist()
-        good, bad = split_landed_csv(lines)
-        write_batch(good, raw_target, batch_id)
-        write_batch(bad, quarantine, batch_id)
-        lines.unpersist()
+        try:
+            good, bad = split_landed_csv(lines)
+            write_batch(good, raw_target, batch_id)
+            write_batch(bad, quarantine, batch_id)
+        finally:
+            lines.unpersist()
 
     _run(landed_lines_stream(spark, landing).writeStream.foreachBatch(ingest), checkpoint)
     return read_target(spark, raw_target, PARSED_TRIP_SCHEMA)
