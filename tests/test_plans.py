@@ -63,3 +63,23 @@ def test_code_reports_aggregate_before_joining(spark, sf_small):
     plan = _plan(jobs.rides_by_payment_type(spark, sf_small))
     join = plan.index("BroadcastHashJoin [payment_type_id")
     assert "HashAggregate" in plan[join:]
+
+
+def test_top_zones_merges_per_task_top_k(spark, sf_small):
+    plan = _formatted(jobs.top_zones(spark, sf_small))
+    assert plan.count("TakeOrderedAndProject") >= 2
+
+
+def test_duplicates_shuffle_hashes_first(spark, sf_small):
+    plan = _formatted(jobs.duplicate_trips(spark, sf_small))
+    assert "hashpartitioning(_h" in plan
+
+
+@pytest.mark.parametrize("name", ["peak_hours", "surcharge_by_hour", "rides_by_weekday", "daily_ride_counts"])
+def test_bounded_reports_sort_without_range_partitioning(spark, sf_small, name):
+    plan = _formatted(getattr(jobs, name)(spark, sf_small))
+    assert "rangepartitioning" not in plan
+
+
+def test_fare_sort_is_range_partitioned(spark, sf_small):
+    assert "rangepartitioning(fare_amount" in _formatted(jobs.fare_vs_distance(spark, sf_small))
