@@ -75,7 +75,12 @@ def test_hourly_stream_equals_peak_hours(spark, sf_small, scratch, waves):
     got = incremental.hourly_rides_stream(
         spark, *args, calendar=jobs.DEFAULT_PERIOD.calendar, period=jobs.DEFAULT_PERIOD
     )
-    assert rows(got) == rows(jobs.peak_hours(spark, sf_small))
+    want = rows(jobs.peak_hours(spark, sf_small))
+    assert rows(got) == want
+    restarted = incremental.hourly_rides_stream(
+        spark, *args, calendar=jobs.DEFAULT_PERIOD.calendar, period=jobs.DEFAULT_PERIOD
+    )
+    assert rows(restarted) == want  # a restart with no new file recounts nothing
 
 
 def test_incremental_csv_ingest(spark, sf_small, scratch):
