@@ -175,3 +175,12 @@ def test_monthly_run_stores_every_report(spark, sf_small):
         direct = rows(getattr(jobs, name)(spark, sf_small))
         assert summary[name].row_cnt == len(stored)
         assert same_multiset(stored, direct)[0], name
+
+
+def test_clustered_tables_record_their_buckets(spark, sf_small):
+    star, _ = warehouse.new_star(spark, "bucket_spec_test")
+    warehouse.write_clustered_star(jobs.rides_fact(spark, sf_small), jobs.datetime_dim(spark), star, 4)
+    for table, key in ((star.fact, "pickup_datetime_id"), (star.calendar, "datetime_id")):
+        info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        assert info["Num Buckets"] == "4"
+        assert key in info["Bucket Columns"] and key in info["Sort Columns"]
