@@ -96,3 +96,13 @@ def test_command_line_writes_a_job_result(spark, sf_small, tmp_path):
     out = str(tmp_path / "peak_hours")
     assert main(["peak_hours", sf_small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 24
+
+
+def test_spread_only_when_scan_is_narrow(spark):
+    from tripstar.sources.landed import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
