@@ -4,14 +4,26 @@ compact digest of what the operator found."""
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.llm.language import identify_languages, train
 from tripstar.llm.licenses import scan_licenses
+from tripstar.llm.mixing import mix_sources
+from tripstar.llm.neighbours import nearest_neighbours
+from tripstar.llm.packing import pack_documents
 from tripstar.llm.quality import judge_quality
 from tripstar.llm.secrets import find_secrets
 from tripstar.llm.simhash import near_duplicates
 from tripstar.llm.tables import read_table
+from tripstar.llm.urls import judge_urls
+from tripstar.llm.warc import read_records, write_archives
+from tripstar.session import fresh_dir
 
 
 def _label_list(labels: Column) -> Column:
@@ -54,3 +66,51 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
     base = F.filter("found", lambda s: s["kind"] != "literal")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def default_tokenizer() -> str:
+    """The tokenizer file used unless a caller names another."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in training sequences of 2048 tokens."""
+
+    @F.arrow_udf("bigint")
+    def checksum(ids: pa.Array) -> pa.Array:
+        flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))
+        return pa.array([zlib.crc32(flat[a:b].tobytes()) for a, b in zip([0, *ends[:-1]], ends)], pa.int64())
+
+    packed = pack_documents(read_table(spark, folder, "documents"), default_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then read each record back."""
+    archive = fresh_dir(spark, "archive")
+    index = write_archives(read_table(spark, folder, "pages"), archive)
+    return read_records(index, archive).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = identify_languages(docs, train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to read, how often and in which order, so that no source dominates."""
+    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "source", "tokens", "pass", "position")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL."""
+    return judge_urls(read_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
