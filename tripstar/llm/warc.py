@@ -128,13 +128,15 @@ def _joined_ranges(entries: list[tuple[str, int, int]], max_gap: int, max_read:
         yield run
 
 
-def read_records(index: DataFrame, folder: str, max_gap: int = 1 << 16, max_read: int = 1 << 23) -> DataFrame:
+def read_records(index: DataFrame, folder: str, max_gap: int = 1 << 16, max_read: int = 1 << 23, task_bytes: int = 1 << 24) -> DataFrame:
     """The records that ``index`` (any rows of one that ``write_archives``
     returned) points to, with the columns of ``RECORD``.
 
     Entries are sorted by place; those at most ``max_gap`` bytes apart are
-    fetched together, up to ``max_read`` bytes at a time.
+    fetched together, up to ``max_read`` bytes at a time. The number of tasks
+    follows from the bytes to read, about ``task_bytes`` each.
     """
+    total = index.agg(F.sum("length")).first()[0] or 0
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -147,5 +149,5 @@ def read_records(index: DataFrame, folder: str, max_gap: int = 1 << 16, max_read
                 records = [parse_record(zlib.decompress(data[offset - start : offset - start + length], 31)) for _, offset, length in run]
                 yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 
-    placed = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    placed = index.select("file", "offset", "length").repartitionByRange(1 + total // task_bytes, "file", "offset").sortWithinPartitions("file", "offset")
     return placed.mapInArrow(read, RECORD)
