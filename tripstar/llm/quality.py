@@ -146,13 +146,13 @@ def outliers(
     estimates = stored(start, "estimates")
     for _ in range(steps):
         near = _distance(known, estimates).select(*known.columns, "_d2")
-        limits = near.groupBy("_group").agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_limit"))
+        limits = stored(near.groupBy("_group").agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_limit")), "limits")
         estimates = stored(_estimate(near.join(limits, "_group").where("_d2 <= _limit")), "estimates")
     # The core's spread is smaller than that of all rows: bring its share of rows to where a normal distribution has it.
     near = _distance(known, estimates)
     scale = near.groupBy("_group").agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_at"))
     scale = scale.select("_group", F.greatest(F.col("_at") / chi_square_quantile(core, len(FEATURES)), F.lit(1.0)).alias("_scale"))
-    judged = _distance(rows.where("_group IS NOT NULL"), estimates.join(scale, "_group"))
+    judged = _distance(rows.where("_group IS NOT NULL"), stored(estimates.join(scale, "_group"), "estimates"))
     judged = judged.withColumn("distance", F.sqrt(F.col("_d2") / F.col("_scale")))
     judged = judged.unionByName(rows.where("_group IS NULL"), allowMissingColumns=True)
     limit = chi_square_quantile(1 - reject_share, len(FEATURES)) ** 0.5
