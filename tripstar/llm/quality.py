@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.tables import stored
+from tripstar.operators.joins import broadcast_if_bounded
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -81,8 +82,9 @@ def _groups(stats: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
     df = stats.withColumn("_group", F.lit(None).cast("string"))
     for used in range(len(keys), -1, -1):
         label = F.to_json(F.struct(F.lit(used).alias("level"), *[F.col(k) for k in keys[:used]]))
-        left = df.where("_group IS NULL").groupBy(label.alias("_label")).count().where(F.col("count") >= min_rows)
-        df = df.withColumn("_label", label).join(left.select("_label", F.lit(True).alias("_large")), "_label", "left")
+        counts = df.where("_group IS NULL").groupBy(label.alias("_label")).count().where(F.col("count") >= min_rows)
+        large = stored(counts.select("_label", F.lit(True).alias("_large")), "groups")
+        df = df.withColumn("_label", label).join(broadcast_if_bounded(large), "_label", "left")
         df = df.withColumn("_group", F.coalesce("_group", F.when(F.col("_large"), F.col("_label")))).drop("_label", "_large")
     return df
 
@@ -91,7 +93,7 @@ def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """``rows`` with ``_d2``, the squared Mahalanobis distance, by forward
     substitution with the group's Cholesky factor."""
     names = list(FEATURES)
-    df = rows.join(estimates, "_group")
+    df = rows.join(broadcast_if_bounded(estimates), "_group")
     for i, name in enumerate(names):
         rest = F.col(f"_x{i}") - F.col(f"_mean{i}")
         for j in range(i):
@@ -147,7 +149,7 @@ def outliers(
     for _ in range(steps):
         near = _distance(known, estimates).select(*known.columns, "_d2")
         limits = stored(near.groupBy("_group").agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_limit")), "limits")
-        estimates = stored(_estimate(near.join(limits, "_group").where("_d2 <= _limit")), "estimates")
+        estimates = stored(_estimate(near.join(broadcast_if_bounded(limits), "_group").where("_d2 <= _limit")), "estimates")
     # The core's spread is smaller than that of all rows: bring its share of rows to where a normal distribution has it.
     near = _distance(known, estimates)
     scale = near.groupBy("_group").agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_at"))
