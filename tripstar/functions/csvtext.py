@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A field is a double-quoted run (a doubled quote escapes a quote) or a run
-# of non-comma characters.  Each match starts at a comma; the line gets one
+# of non-comma characters; text after a closing quote makes it the latter.  Each match starts at a comma; the line gets one
 # leading comma so the first field matches too.  Quantifiers are possessive,
 # so long junk lines cannot make the matcher backtrack.
-_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip_line_end(line: Column) -> Column:
@@ -28,12 +28,29 @@ def strip_line_end(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """array<string> of the line's fields, quotes removed and unescaped."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    return unquoted(raw_fields(line))
+
+
+def raw_fields(line: Column) -> Column:
+    """array<string> of the line's fields as written, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
+
+
+def unquoted(fields: Column) -> Column:
+    return F.transform(fields, _unquote)
+
+
+def _is_quoted(field: Column) -> Column:
+    return field.rlike(r'^"(?:[^"]++|"")*+"\z')
+
+
+def has_stray_quote(field: Column) -> Column:
+    """True for a field as written that holds a quote but isn't quoted as a whole."""
+    return field.contains('"') & ~_is_quoted(field)
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    quoted = _is_quoted(field)
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 

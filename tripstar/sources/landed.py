@@ -7,9 +7,9 @@ header and every non-empty field parses as its type; other non-empty data
 lines are load errors.
 
 Headers are joined to their data lines on source_file.  The header side has
-one row per file; the planner broadcasts it when its measured size allows
-and otherwise sort-merge joins, with AQE splitting a file that holds a
-large share of all lines.
+one row per file and is broadcast up to a checked number of files; past it the
+planner sort-merge joins, with AQE splitting a file that holds a large share of
+all lines.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripstar.functions.csvtext import field_ok, header_names, split_fields, strip_line_end, typed_field
+from tripstar.functions.csvtext import field_ok, has_stray_quote, header_names, raw_fields, strip_line_end, typed_field, unquoted
+from tripstar.operators.joins import broadcast_if_bounded
 from tripstar.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_FIELDS
 
 
@@ -64,15 +66,11 @@ def spread(df: DataFrame) -> DataFrame:
     partitions and is left as it is, so the extra shuffle only happens when
     it buys parallelism.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access keep the scan's partitioning
-    return df.repartition(cores) if partitions < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines with typed fields and an ``_ok`` flag.
 
     Typed fields come out of a one-row ``inline`` generator and ``_ok`` is
@@ -81,13 +79,17 @@ def _parsed(lines: DataFrame) -> DataFrame:
     every reference and split each line dozens of times.
     """
     data = spread(lines.where((F.col("line_number") > 1) & (strip_line_end(F.col("line")) != "")))
-    joined = data.join(field_positions(lines), "source_file", "left")
-    fields = split_fields(strip_line_end(F.col("line")))
-    staged = joined.select("source_file", "line_number", "line", "_pos", "_width", fields.alias("_fields"))
+    joined = data.join(broadcast_if_bounded(field_positions(lines)), "source_file", "left")
+    raw = raw_fields(strip_line_end(F.col("line")))
+    staged = joined.select("source_file", "line_number", "line", "_pos", "_width", raw.alias("_raw"))
+    staged = staged.withColumn("_fields", unquoted(F.col("_raw")))
     parts = []
     for i, (name, data_type) in enumerate(RAW_TRIP_FIELDS):
         text = F.get(F.col("_fields"), F.get(F.col("_pos"), F.lit(i)))
-        parts += [typed_field(text, data_type).alias(name), text.alias(f"_t{i}")]
+        value = typed_field(text, data_type)
+        if isinstance(data_type, T.StringType):
+            value = F.when(~has_stray_quote(F.get(F.col("_raw"), F.get(F.col("_pos"), F.lit(i)))), value)
+        parts += [value.alias(name), text.alias(f"_t{i}")]
     same_width = F.col("_width").isNotNull() & (F.size("_fields") == F.col("_width"))
     typed = F.inline(F.array(F.struct(*parts, same_width.alias("_same_width"))))
     out = staged.select("source_file", "line_number", "line", typed)
@@ -98,20 +100,21 @@ def _parsed(lines: DataFrame) -> DataFrame:
     return out.select("source_file", "line_number", "line", *[n for n, _ in RAW_TRIP_FIELDS], ok.alias("_ok"))
 
 
+def good_rows(typed: DataFrame) -> DataFrame:
+    """Trip rows of the good lines of ``typed_lines``."""
+    return typed.where("_ok").select(*RAW_TRIP_COLUMNS, "source_file", "line_number")
+
+
+def load_errors(typed: DataFrame) -> DataFrame:
+    """The other lines of ``typed_lines``, exactly as stored."""
+    return typed.where("NOT _ok").select("source_file", "line_number", F.col("line").alias("raw_line"))
+
+
 def parse_landed_csv(lines: DataFrame) -> DataFrame:
     """Typed raw trip rows of the good data lines, with source_file and line_number."""
-    return _parsed(lines).where("_ok").select(*RAW_TRIP_COLUMNS, "source_file", "line_number")
+    return good_rows(typed_lines(lines))
 
 
 def csv_load_errors(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines that are not good, exactly as stored."""
-    return _parsed(lines).where(~F.col("_ok")).select("source_file", "line_number", F.col("line").alias("raw_line"))
-
-
-def split_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, bad lines) from one parse plan; persist the input first
-    when both are written, so the lines are parsed once."""
-    parsed = _parsed(lines)
-    good = parsed.where("_ok").select(*RAW_TRIP_COLUMNS, "source_file", "line_number")
-    bad = parsed.where(~F.col("_ok")).select("source_file", "line_number", F.col("line").alias("raw_line"))
-    return good, bad
+    """Non-empty data lines that are not good."""
+    return load_errors(typed_lines(lines))

@@ -9,13 +9,25 @@ from tripstar.schemas import ddl
 from tripstar.sources.tables import CSV_TIMESTAMP_FORMAT
 
 
+# Keeps every string as it is: blanks at the ends, quotes and line breaks, and
+# empty strings apart from nulls. Files with line breaks can't be split, so
+# readers set multiLine and files should stay small.
+LANDING_CSV_OPTIONS = {
+    "header": True,
+    "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
+    "escape": '"',
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """CSV with a header line, replacing earlier output.  With partition
     columns, only the partitions written are replaced."""
     writer = (
         df.write.mode(mode)
-        .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .options(**LANDING_CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
     )
     if partition_by:

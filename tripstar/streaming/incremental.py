@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from tripstar.operators.fact import Period, rides_fact
 from tripstar.operators.joins import broadcast_if_bounded
 from tripstar.plans.reports import sort_small
+from tripstar.sources.sinks import LANDING_CSV_OPTIONS
 from tripstar.schemas import FACT_SCHEMA, LANDED_LINE_SCHEMA, LANDED_TRIP_SCHEMA, RAW_TRIP_COLUMNS
-from tripstar.sources.landed import split_landed_csv
+from tripstar.sources.landed import good_rows, load_errors, typed_lines
 from tripstar.sources.tables import CSV_TIMESTAMP_FORMAT
 
 BATCH_COLUMN = "_batch"
@@ -76,7 +77,8 @@ def landing_stream(
     that name."""
     reader = spark.readStream.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        # A header that doesn't name the schema's columns in their order stops the load.
+        reader = reader.options(**LANDING_CSV_OPTIONS, multiLine=True, enforceSchema=False)
     return reader.format(fmt).load(landing)
 
 
@@ -128,13 +130,12 @@ def incremental_csv_ingest(
     create_target(spark, quarantine, LOAD_ERROR_SCHEMA)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
+        typed = typed_lines(batch).persist()
         try:
-            good, bad = split_landed_csv(lines)
-            write_batch(good, raw_target, batch_id)
-            write_batch(bad, quarantine, batch_id)
+            write_batch(good_rows(typed), raw_target, batch_id)
+            write_batch(load_errors(typed), quarantine, batch_id)
         finally:
-            lines.unpersist()
+            typed.unpersist()
 
     _run(landed_lines_stream(spark, landing).writeStream.foreachBatch(ingest), checkpoint)
     return read_target(spark, raw_target, PARSED_TRIP_SCHEMA)
