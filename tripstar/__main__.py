@@ -1,10 +1,11 @@
 """Run one warehouse job from the command line.
 
-    python -m tripstar JOB DATA_DIR [--out PATH] [--show N]
+    python -m tripstar JOB DATA_DIR [--start HOUR --end HOUR] [--out PATH] [--show N]
 
 JOB is a function of ``tripstar.plans.jobs`` (``peak_hours``,
 ``load_star_schema``, ...); DATA_DIR holds ``trip_records.parquet``,
-``landed_lines.parquet`` and ``zone_lookup.parquet``.  With ``--out`` the
+``landed_lines.parquet`` and ``zone_lookup.parquet``.  The load period runs
+from one hour to another, both included (``2024-04-01T00``).  With ``--out`` the
 result is written there as Parquet, replacing earlier output; otherwise the
 first rows are printed.  The session comes from the usual Spark settings
 (``spark-submit`` or ``PYSPARK_SUBMIT_ARGS``).
@@ -13,11 +14,13 @@ first rows are printed.  The session comes from the usual Spark settings
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
+from tripstar.operators.fact import Period
 from tripstar.plans import jobs
 
 
@@ -38,9 +41,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--start", type=dt.datetime.fromisoformat, help="first hour of the load period")
+    parser.add_argument("--end", type=dt.datetime.fromisoformat, help="last hour of the load period")
     args = parser.parse_args(argv)
+    job, options = getattr(jobs, args.job), {}
+    if args.start or args.end:
+        if not (args.start and args.end):
+            parser.error("give both --start and --end")
+        if "period" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} has no load period")
+        options["period"] = Period(args.start, args.end)
     spark = SparkSession.builder.appName(f"tripstar-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -43,6 +43,11 @@ class Period:
     def hours(self) -> int:
         return int((self.end - self.start).total_seconds() // 3600) + 1
 
+    @property
+    def days(self) -> int:
+        """Whole days from the first hour to the last."""
+        return (self.end - self.start).days
+
     def calendar(self, spark: SparkSession) -> DataFrame:
         """The period's hourly calendar, built once per session."""
         return _calendar(spark, self.start, self.end)
@@ -117,16 +122,27 @@ def calendar_keys(spark: SparkSession, calendar: DataFrame | None, period: Perio
     return F.broadcast(keys) if bounded_rows(calendar) else keys
 
 
+def calendar_period(calendar: DataFrame) -> Period | None:
+    """From the first to the last hour of a calendar; null for an empty one."""
+    first, last = calendar.agg(F.min("datetime_id"), F.max("datetime_id")).first()
+    if first is None:
+        return None
+    return Period(dt.datetime.strptime(str(first), "%Y%m%d%H"), dt.datetime.strptime(str(last), "%Y%m%d%H"))
+
+
 def rides_fact(raw: DataFrame, calendar: DataFrame | None = None, period: Period | None = None) -> DataFrame:
     """Fact rows of ``raw`` trip records.
 
     ``calendar`` is the datetime dimension (re-read whole on each call);
-    without it, the calendar of ``period`` is generated.  With a period the
-    time range also filters the scan.  Identical trips all stay; orphan
+    without it, the calendar of ``period`` is generated.  The calendar's time
+    range also filters the scan; a ``period`` given besides a calendar has no
+    effect.  Identical trips all stay; orphan
     codes, negative amounts and zero distances stay.
     """
     spark = raw.sparkSession
     keys = calendar_keys(spark, calendar, period)
+    if calendar is not None:
+        period = calendar_period(calendar)
     if period is not None:
         raw = raw.where(period.covers(F.col("tpep_pickup_datetime")) & period.covers(F.col("tpep_dropoff_datetime")))
     keyed = with_keys(raw)
