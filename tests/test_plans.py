@@ -65,14 +65,28 @@ def test_code_reports_aggregate_before_joining(spark, sf_small):
     assert "HashAggregate" in plan[join:]
 
 
-def test_top_zones_merges_per_task_top_k(spark, sf_small):
+def test_top_zones_scans_once_and_trims_per_task(spark, sf_small):
     plan = _formatted(jobs.top_zones(spark, sf_small))
-    assert plan.count("TakeOrderedAndProject") >= 2
+    assert len(_read_schemas(plan)) == 1
+    assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_duplicates_shuffle_hashes_first(spark, sf_small):
-    plan = _formatted(jobs.duplicate_trips(spark, sf_small))
-    assert "hashpartitioning(_h" in plan
+@pytest.fixture()
+def no_auto_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_duplicates_shuffle_whole_trips_once(spark, sf_small, no_auto_broadcast):
+    plan = _plan(jobs.duplicate_trips(spark, sf_small))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_headers_are_broadcast_to_data_lines(spark, sf_small, no_auto_broadcast):
+    plan = _plan(jobs.parse_landed_csv(spark, sf_small))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(source_file" not in plan
 
 
 @pytest.mark.parametrize("name", ["peak_hours", "surcharge_by_hour", "rides_by_weekday", "daily_ride_counts"])

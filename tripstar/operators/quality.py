@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.operators.fact import OUTSIDE_CALENDAR, SENTINEL_RATE
-from tripstar.operators.joins import bounded_rows
+from tripstar.operators.joins import bounded_rows, broadcast_if_bounded
 from tripstar.schemas import RAW_TRIP_COLUMNS
 
 
@@ -109,41 +109,53 @@ def load_audit_by_file(classified: DataFrame) -> DataFrame:
     )
 
 
-def _row_hash(df: DataFrame, cols: list[str]):
-    """64-bit hash of ``cols`` that agrees with grouping equality: -0.0 and
-    0.0 hash alike, and so does every NaN, as grouping treats each as one
-    value."""
-    parts = []
-    for c in cols:
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            value = F.col(c)
-            parts.append(F.when(F.isnan(value), F.lit(float("nan"))).when(value == 0, F.lit(0.0)).otherwise(value))
-        else:
-            parts.append(F.col(c))
-    return F.xxhash64(*parts)
-
-
 def duplicate_trips(raw: DataFrame, trip_cols: list[str] = RAW_TRIP_COLUMNS) -> DataFrame:
     """Trips (equal in every trip column, nulls equal) that occur in two or
     more rows, with copies and the number of distinct landing files.
 
-    Almost every trip is unique, so grouping whole rows would shuffle the
-    whole table.  Instead, repeated 64-bit row hashes are found first (only
-    hashes are shuffled), and whole rows are grouped only for rows with such
-    a hash; the exact grouping drops hash collisions.  Partial aggregation
-    collapses copies inside each task, so a trip repeated in a third of all
-    rows still moves few rows.
+    One grouping of whole trips: copies are counted inside each task first,
+    so a trip repeated in a third of all rows still moves few rows.
     """
-    hashed = raw.withColumn("_h", _row_hash(raw, trip_cols))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    per_file = candidates.groupBy(*trip_cols, "source_file").agg(F.count(F.lit(1)).alias("_n"))
-    per_trip = per_file.groupBy(*trip_cols).agg(
-        F.sum("_n").alias("copies"), F.count("source_file").alias("file_cnt")
+    per_trip = raw.groupBy(*trip_cols).agg(
+        F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("source_file")).cast("bigint").alias("file_cnt")
     )
     return per_trip.where(F.col("copies") >= 2)
 
 
+def resent_file_overlap(raw: DataFrame, trip_cols: list[str] = RAW_TRIP_COLUMNS, suffix: str = "_resent.csv") -> DataFrame:
+    """Per correction file (a name ending in ``suffix``): how many of its rows
+    repeat a trip of the first delivery and how many are new, and how many
+    rows of the first delivery it leaves out."""
+    resent = F.col("source_file").endswith(suffix)
+    first_name = F.concat(F.col("source_file").substr(F.lit(1), F.length("source_file") - len(suffix)), F.lit(".csv"))
+    corrections = raw.where(resent).select("source_file", first_name.alias("_first")).distinct()
+    roles = corrections.select(F.col("source_file").alias("correction"), F.explode(F.array("source_file", "_first")).alias("source_file"))
+    rows = raw.join(broadcast_if_bounded(roles), "source_file").withColumn("_new", F.col("source_file") == F.col("correction"))
+    trips = rows.groupBy("correction", *trip_cols).agg(F.count_if("_new").alias("new"), F.count_if(~F.col("_new")).alias("old"))
+    new, old = F.col("new"), F.col("old")
+    return trips.groupBy(F.col("correction").alias("source_file")).agg(
+        F.sum("new").alias("resent_cnt"),
+        F.sum(F.when(old > 0, new).otherwise(0)).alias("repeated_cnt"),
+        F.sum(F.when(old == 0, new).otherwise(0)).alias("new_cnt"),
+        F.sum("old").alias("first_cnt"),
+        F.sum(F.when(new == 0, old).otherwise(0)).alias("not_resent_cnt"),
+    )
+
+
+def total_amount_audit(raw: DataFrame) -> DataFrame:
+    """Per payment type: trips whose recorded total is half a cent or more off
+    the sum of its components, and the money over and under."""
+    parts = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee"]
+    off_by = F.col("total_amount") - reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0.0)) for c in parts])
+    rows = raw.select("payment_type", off_by.alias("off_by"))
+    return rows.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("ride_cnt"),
+        F.count_if(F.abs("off_by") >= 0.005).alias("off_cnt"),
+        F.sum(F.when(F.col("off_by") >= 0.005, F.col("off_by")).otherwise(0.0)).alias("over_sum"),
+        F.sum(F.when(F.col("off_by") <= -0.005, -F.col("off_by")).otherwise(0.0)).alias("under_sum"),
+    )
+
+
 def late_arrivals(raw: DataFrame, grace_days: int = 2) -> DataFrame:
     """Per pickup date: rows and late rows, a row being late when its file
     landed at or after midnight ``grace_days`` days after the pickup date."""

@@ -44,109 +44,109 @@ def datetime_dim(spark: SparkSession, period: Period = DEFAULT_PERIOD) -> DataFr
 # --- reports -----------------------------------------------------------------
 
 
-def rides_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def rides_by_payment_type(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     raw = trip_records(spark, data_dir)
-    return reports.rides_by_payment_type(fact.rides_fact(raw, period=DEFAULT_PERIOD), dimensions.payment_type_dim(raw))
+    return reports.rides_by_payment_type(fact.rides_fact(raw, period=period), dimensions.payment_type_dim(raw))
 
 
-def rides_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def rides_by_rate_code(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     raw = trip_records(spark, data_dir)
-    return reports.rides_by_rate_code(fact.rides_fact(raw, period=DEFAULT_PERIOD), dimensions.rate_code_dim(raw))
+    return reports.rides_by_rate_code(fact.rides_fact(raw, period=period), dimensions.rate_code_dim(raw))
 
 
-def trip_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trip_distance_stats(rides_fact(spark, data_dir))
+def trip_distance_stats(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.trip_distance_stats(rides_fact(spark, data_dir, period))
 
 
-def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.peak_hours(rides_fact(spark, data_dir), datetime_dim(spark))
+def peak_hours(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.peak_hours(rides_fact(spark, data_dir, period), datetime_dim(spark, period))
 
 
-def fare_vs_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fare_vs_distance(rides_fact(spark, data_dir))
+def fare_vs_distance(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.fare_vs_distance(rides_fact(spark, data_dir, period))
 
 
-def airport_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.airport_fee_split(rides_fact(spark, data_dir))
+def airport_fee_split(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.airport_fee_split(rides_fact(spark, data_dir, period))
 
 
-def passenger_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.passenger_distribution(rides_fact(spark, data_dir))
+def passenger_distribution(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.passenger_distribution(rides_fact(spark, data_dir, period))
 
 
-def avg_fare_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.avg_fare_by_passengers(rides_fact(spark, data_dir))
+def avg_fare_by_passengers(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.avg_fare_by_passengers(rides_fact(spark, data_dir, period))
 
 
-def rides_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rides_by_borough(rides_fact(spark, data_dir), zone_lookup(spark, data_dir))
+def rides_by_borough(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.rides_by_borough(rides_fact(spark, data_dir, period), zone_lookup(spark, data_dir))
 
 
-def rides_by_dropoff_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rides_by_dropoff_borough(rides_fact(spark, data_dir), zone_lookup(spark, data_dir))
+def rides_by_dropoff_borough(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.rides_by_dropoff_borough(rides_fact(spark, data_dir, period), zone_lookup(spark, data_dir))
 
 
-def fare_component_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fare_component_shares(rides_fact(spark, data_dir))
+def fare_component_shares(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.fare_component_shares(rides_fact(spark, data_dir, period))
 
 
-def surcharge_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.surcharge_by_hour(rides_fact(spark, data_dir), datetime_dim(spark))
+def surcharge_by_hour(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.surcharge_by_hour(rides_fact(spark, data_dir, period), datetime_dim(spark, period))
 
 
-def trip_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trip_distance_histogram(rides_fact(spark, data_dir))
+def trip_distance_histogram(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.trip_distance_histogram(rides_fact(spark, data_dir, period))
 
 
-def trip_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trip_distance_quantiles(rides_fact(spark, data_dir))
+def trip_distance_quantiles(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.trip_distance_quantiles(rides_fact(spark, data_dir, period))
 
 
-def fare_distance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fare_distance_correlation(rides_fact(spark, data_dir))
+def fare_distance_correlation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.fare_distance_correlation(rides_fact(spark, data_dir, period))
 
 
-def fare_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fare_distance_fit(rides_fact(spark, data_dir))
+def fare_distance_fit(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.fare_distance_fit(rides_fact(spark, data_dir, period))
 
 
-def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_zones(rides_fact(spark, data_dir))
+def top_zones(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.top_zones(rides_fact(spark, data_dir, period))
 
 
-def rides_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rides_by_zone_pair(rides_fact(spark, data_dir))
+def rides_by_zone_pair(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.rides_by_zone_pair(rides_fact(spark, data_dir, period))
 
 
-def rides_by_zone_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rides_by_zone_and_hour(rides_fact(spark, data_dir))
+def rides_by_zone_and_hour(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.rides_by_zone_and_hour(rides_fact(spark, data_dir, period))
 
 
-def airport_fee_share_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.airport_fee_share_pct(rides_fact(spark, data_dir))
+def airport_fee_share_pct(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.airport_fee_share_pct(rides_fact(spark, data_dir, period))
 
 
-def congestion_surcharge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.congestion_surcharge_impact(rides_fact(spark, data_dir))
+def congestion_surcharge_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.congestion_surcharge_impact(rides_fact(spark, data_dir, period))
 
 
-def daily_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_ride_counts(rides_fact(spark, data_dir))
+def daily_ride_counts(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.daily_ride_counts(rides_fact(spark, data_dir, period))
 
 
-def rides_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rides_by_weekday(rides_fact(spark, data_dir), datetime_dim(spark))
+def rides_by_weekday(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.rides_by_weekday(rides_fact(spark, data_dir, period), datetime_dim(spark, period))
 
 
-def preview_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.preview_rows(rides_fact(spark, data_dir), 5)
+def preview_fact_rows(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.preview_rows(rides_fact(spark, data_dir, period), 5)
 
 
 # --- dimensions and the fact ---------------------------------------------------
 
 
-def build_rides_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rides_fact(spark, data_dir)
+def build_rides_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return rides_fact(spark, data_dir, period)
 
 
 def build_rate_code_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,24 +199,24 @@ def distinct_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality -----------------------------------------------------------------------
 
 
-def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_primary_key(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     raw = trip_records(spark, data_dir)
     return quality.check_primary_key(
         {
             "location_dim": (zone_lookup(spark, data_dir), "location_id"),
-            "datetime_dim": (datetime_dim(spark), "datetime_id"),
+            "datetime_dim": (datetime_dim(spark, period), "datetime_id"),
             "rate_code_dim": (dimensions.rate_code_dim(raw), "rate_code_id"),
             "payment_type_dim": (dimensions.payment_type_dim(raw), "payment_type_id"),
         }
     )
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     raw = trip_records(spark, data_dir)
-    calendar = datetime_dim(spark)
+    calendar = datetime_dim(spark, period)
     zones = zone_lookup(spark, data_dir)
     return quality.check_foreign_keys(
-        fact.rides_fact(raw, period=DEFAULT_PERIOD),
+        fact.rides_fact(raw, period=period),
         {
             "pickup_datetime_id": (calendar, "datetime_id"),
             "dropoff_datetime_id": (calendar, "datetime_id"),
@@ -228,20 +228,20 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_columns(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     locations = quality.check_columns(
         zone_lookup(spark, data_dir), "location_dim", ["location_id"], LOCATION_WIDTHS
     )
-    facts = quality.check_columns(rides_fact(spark, data_dir), "rides_fact", FACT_REQUIRED_COLUMNS)
+    facts = quality.check_columns(rides_fact(spark, data_dir, period), "rides_fact", FACT_REQUIRED_COLUMNS)
     return locations.unionByName(facts)
 
 
-def fact_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.load_reconciliation(fact.classify_rows(trip_records(spark, data_dir), period=DEFAULT_PERIOD))
+def fact_load_reconciliation(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return quality.load_reconciliation(fact.classify_rows(trip_records(spark, data_dir), period=period))
 
 
-def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.load_audit_by_file(fact.classify_rows(trip_records(spark, data_dir), period=DEFAULT_PERIOD))
+def load_audit_by_file(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return quality.load_audit_by_file(fact.classify_rows(trip_records(spark, data_dir), period=period))
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,23 +269,19 @@ def check_landing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- storage jobs: each run writes under a fresh folder and database --------------------
 
-# Days the landing split covers, counted from the period's first day.
-SPLIT_DAYS = 30
-
-
-def split_month_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_month_by_day(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     path = fresh_dir(spark, "landing") + "/daily"
-    return warehouse.split_month_by_day(trip_records(spark, data_dir), DEFAULT_PERIOD.start, SPLIT_DAYS, path)
+    return warehouse.split_month_by_day(trip_records(spark, data_dir), period.start, period.days, path)
 
 
-def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_star_schema(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     star, _ = warehouse.new_star(spark, "star")
-    return warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star)
+    return warehouse.load_star_schema(trip_records(spark, data_dir), period, star)
 
 
-def clear_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clear_fact_table(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     star, _ = warehouse.new_star(spark, "star")
-    warehouse.load_star_schema(trip_records(spark, data_dir), DEFAULT_PERIOD, star)
+    warehouse.load_star_schema(trip_records(spark, data_dir), period, star)
     sinks.clear_table(spark, star.fact)
     return spark.table(star.fact)
 
@@ -300,9 +296,9 @@ def load_location_dim(spark: SparkSession, data_dir: str) -> DataFrame:
         return rejected.rows
 
 
-def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     path = fresh_dir(spark, "quarantine") + "/rejected_trips"
-    return warehouse.write_quarantine(trip_records(spark, data_dir), DEFAULT_PERIOD, path)
+    return warehouse.write_quarantine(trip_records(spark, data_dir), period, path)
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -312,106 +308,144 @@ def _partitions(spark: SparkSession) -> int:
     return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
 
 
-def _clustered_star(spark: SparkSession, data_dir: str) -> warehouse.StarSchema:
+def _clustered_star(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> warehouse.StarSchema:
     star, _ = warehouse.new_star(spark, "clustered")
-    warehouse.write_clustered_star(rides_fact(spark, data_dir), datetime_dim(spark), star, _partitions(spark))
+    warehouse.write_clustered_star(rides_fact(spark, data_dir, period), datetime_dim(spark, period), star, _partitions(spark))
     return star
 
 
-def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.table(_clustered_star(spark, data_dir).fact)
+def write_clustered_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return spark.table(_clustered_star(spark, data_dir, period).fact)
 
 
-def colocated_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse.colocated_peak_hours(_clustered_star(spark, data_dir), spark)
+def colocated_peak_hours(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return warehouse.colocated_peak_hours(_clustered_star(spark, data_dir, period), spark)
 
 
-def redistribute_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def redistribute_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     star, _ = warehouse.new_star(spark, "redistribute")
-    rides_fact(spark, data_dir).write.saveAsTable(star.fact)
+    rides_fact(spark, data_dir, period).write.saveAsTable(star.fact)
     target = star.table("rides_fact_even")
     layout.redistribute(spark.table(star.fact), target, _partitions(spark))
     return spark.table(target)
 
 
-def write_compressed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_compressed_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     path = fresh_dir(spark, "compressed") + "/rides_fact"
-    layout.write_compressed(rides_fact(spark, data_dir), path)
+    layout.write_compressed(rides_fact(spark, data_dir, period), path)
     return spark.read.parquet(path)
 
 
-def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_partitioned_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     path = fresh_dir(spark, "partitioned") + "/rides_fact"
-    return warehouse.write_partitioned_fact(rides_fact(spark, data_dir), path)
+    return warehouse.write_partitioned_fact(rides_fact(spark, data_dir, period), path)
 
 
-def compression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def compression_report(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     root = fresh_dir(spark, "compression")
-    return layout.compression_report(rides_fact(spark, data_dir), root)
+    return layout.compression_report(rides_fact(spark, data_dir, period), root)
 
 
-def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_stats(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     path = fresh_dir(spark, "stats") + "/rides_fact"
-    rides_fact(spark, data_dir).write.parquet(path)
+    rides_fact(spark, data_dir, period).write.parquet(path)
     return layout.table_stats(spark.read.parquet(path))
 
 
-def deliver_fact_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliver_fact_to_warehouse(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Delivers to an in-memory embedded Derby database that only this
     process sees; a real deployment passes its warehouse's JDBC URL."""
     url = f"jdbc:derby:memory:{fresh_name('warehouse')};create=true"
-    return warehouse.deliver_to_warehouse(rides_fact(spark, data_dir), url, "rides_fact")
+    return warehouse.deliver_to_warehouse(rides_fact(spark, data_dir, period), url, "rides_fact")
 
 
-def monthly_reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_reporting_run(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     star, _ = warehouse.new_star(spark, "monthly")
-    return warehouse.monthly_reporting_run(trip_records(spark, data_dir), zone_lookup(spark, data_dir), DEFAULT_PERIOD, star)
+    return warehouse.monthly_reporting_run(trip_records(spark, data_dir), zone_lookup(spark, data_dir), period, star)
 
 
-def month_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_to_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Split the month into daily landing folders, then load those folders
     into the fact table with the incremental loader."""
     root = fresh_dir(spark, "month")
-    warehouse.split_month_by_day(trip_records(spark, data_dir), DEFAULT_PERIOD.start, SPLIT_DAYS, f"{root}/landing")
+    warehouse.split_month_by_day(trip_records(spark, data_dir), period.start, period.days, f"{root}/landing")
     return incremental.incremental_fact_load(
         spark,
         f"{root}/landing",
         f"{root}/rides_fact",
         f"{root}/checkpoint",
-        calendar=DEFAULT_PERIOD.calendar,
-        period=DEFAULT_PERIOD,
+        calendar=period.calendar,
+        period=period,
         schema=warehouse.SPLIT_SCHEMA,
     )
 
 
-def csv_landing_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_landing_to_fact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Fact rows of the good lines of the delivered CSV files; bad lines are
     written to a quarantine folder first."""
-    good, bad = landed.split_landed_csv(landed_lines(spark, data_dir))
-    bad.write.parquet(fresh_dir(spark, "csv_quarantine") + "/load_errors")
-    return fact.rides_fact(good, period=DEFAULT_PERIOD)
+    root = fresh_dir(spark, "csv_landing")
+    landed.typed_lines(landed_lines(spark, data_dir)).write.parquet(f"{root}/lines")  # parsed once, read twice
+    typed = spark.read.parquet(f"{root}/lines")
+    landed.load_errors(typed).write.parquet(f"{root}/load_errors")
+    return fact.rides_fact(landed.good_rows(typed), period=period)
 
 
-def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = fact.classify_rows(trip_records(spark, data_dir), period=DEFAULT_PERIOD)
+def trip_duration_stats(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    classified = fact.classify_rows(trip_records(spark, data_dir), period=period)
     return reports.trip_duration_stats(classified.where(classified.reject_reason.isNull()))
 
 
-def tip_rate_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_rate_by_payment_type(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     raw = trip_records(spark, data_dir)
     return reports.tip_rate_by_payment_type(
-        fact.rides_fact(raw, period=DEFAULT_PERIOD), dimensions.payment_type_dim(raw)
+        fact.rides_fact(raw, period=period), dimensions.payment_type_dim(raw)
     )
 
 
-def service_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.service_zone_demand(rides_fact(spark, data_dir), zone_lookup(spark, data_dir))
+def service_zone_demand(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.service_zone_demand(rides_fact(spark, data_dir, period), zone_lookup(spark, data_dir))
 
 
-def revenue_by_zone_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_by_zone_and_day(rides_fact(spark, data_dir))
+def revenue_by_zone_and_day(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.revenue_by_zone_and_day(rides_fact(spark, data_dir, period))
 
 
-def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = fact.classify_rows(trip_records(spark, data_dir), period=DEFAULT_PERIOD)
+def late_file_impact(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    classified = fact.classify_rows(trip_records(spark, data_dir), period=period)
     return quality.late_file_impact(classified.where(classified.reject_reason.isNull()))
+
+
+def airport_trip_profile(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.airport_trip_profile(rides_fact(spark, data_dir, period), zone_lookup(spark, data_dir))
+
+
+def zone_pair_fare_stats(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.zone_pair_fare_stats(rides_fact(spark, data_dir, period))
+
+
+def unusual_fares(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.unusual_fares(rides_fact(spark, data_dir, period))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.trips_under_way(rides_fact(spark, data_dir, period), datetime_dim(spark, period))
+
+
+def zone_cab_balance(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.zone_cab_balance(rides_fact(spark, data_dir, period))
+
+
+def ride_summary_cube(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The summary with all subtotals, stored as a table."""
+    star, _ = warehouse.new_star(spark, "summary")
+    table = star.table("ride_summary")
+    reports.ride_summary_cube(rides_fact(spark, data_dir, period)).write.saveAsTable(table)
+    return spark.table(table)
+
+
+def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.total_amount_audit(trip_records(spark, data_dir))
+
+
+def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.resent_file_overlap(trip_records(spark, data_dir))

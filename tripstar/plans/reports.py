@@ -51,8 +51,9 @@ def trip_distance_stats(fact: DataFrame) -> DataFrame:
 def sort_small(df: DataFrame, *order) -> DataFrame:
     """Sort a result whose size is bounded by construction (hours of a day,
     days of a week or of a load period) in one task.  This skips the
-    sampling pass a range-partitioned sort needs."""
-    return df.coalesce(1).sortWithinPartitions(*order)
+    sampling pass a range-partitioned sort needs; the work before the sort
+    keeps its own tasks."""
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def peak_hours(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -203,24 +204,18 @@ def fare_distance_fit(fact: DataFrame) -> DataFrame:
 def top_zones(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest pickup zones and the k busiest drop-off zones, ranked.
 
-    One scan counts both roles; each role's top k is a per-task top-k merged
-    once, so no single task ranks every zone.
+    Trips are counted per zone pair in one scan, and only these counts are
+    taken apart into the two roles.  Each task keeps its own top k of a role,
+    so no single task ranks every zone.
     """
-    roles = F.explode(
-        F.array(
-            F.struct(F.lit("pickup").alias("role"), F.col("pickup_location_id").alias("location_id")),
-            F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_location_id").alias("location_id")),
-        )
+    pairs = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(F.count(F.lit(1)).alias("n"))
+    roles = F.array(
+        F.struct(F.lit("pickup").alias("role"), F.col("pickup_location_id").alias("location_id")),
+        F.struct(F.lit("dropoff").alias("role"), F.col("dropoff_location_id").alias("location_id")),
     )
-    counts = fact.select(roles.alias("_r")).groupBy("_r.role", "_r.location_id").agg(
-        F.count(F.lit(1)).alias("ride_cnt")
-    )
-    order = [F.desc("ride_cnt"), F.asc("location_id")]
-    top = counts.where(F.col("role") == "pickup").orderBy(*order).limit(k).unionByName(
-        counts.where(F.col("role") == "dropoff").orderBy(*order).limit(k)
-    )
-    rank = F.row_number().over(Window.partitionBy("role").orderBy(*order)).cast("int")
-    return top.select("role", rank.alias("zone_rank"), "location_id", "ride_cnt")
+    counts = pairs.select(F.inline(roles), "n").groupBy("role", "location_id").agg(F.sum("n").alias("ride_cnt"))
+    rank = F.row_number().over(Window.partitionBy("role").orderBy(F.desc("ride_cnt"), F.asc("location_id"))).cast("int")
+    return counts.select("role", rank.alias("zone_rank"), "location_id", "ride_cnt").where(F.col("zone_rank") <= k)
 
 
 def rides_by_zone_pair(fact: DataFrame) -> DataFrame:
@@ -324,3 +319,83 @@ def revenue_by_zone_and_day(fact: DataFrame) -> DataFrame:
         F.count_if(total < 0).alias("refund_cnt"),
         F.sum(F.when(total < 0, total).otherwise(F.lit(0.0))).alias("refund_sum"),
     )
+
+
+def airport_trip_profile(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips from or to an airport per pickup hour of day: mean fare and total,
+    and how many were charged an airport fee."""
+    airports = broadcast_if_bounded(zones.where(F.col("service_zone") == "Airports").select("location_id").distinct())
+    ends = fact.join(airports.alias("a"), F.col("pickup_location_id") == F.col("a.location_id"), "left").join(
+        airports.alias("b"), F.col("dropoff_location_id") == F.col("b.location_id"), "left"
+    )
+    trips = ends.where(F.col("a.location_id").isNotNull() | F.col("b.location_id").isNotNull())
+    charged = F.count_if(F.col("airport_fee") > 0)
+    return trips.groupBy(key_hour("pickup_datetime_id").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("ride_cnt"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg("total_amount").alias("avg_total"),
+        charged.alias("fee_ride_cnt"),
+        (100.0 * charged / F.count(F.lit(1))).alias("fee_pct"),
+    )
+
+
+def zone_pair_fare_stats(fact: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Trips, median fare and median distance per pickup and drop-off zone.
+    Medians come from sketches, off by at most one in ``accuracy`` trips."""
+    medians = [F.percentile_approx(c, 0.5, F.lit(accuracy)).cast("double") for c in ("fare_amount", "trip_distance")]
+    return fact.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("ride_cnt"), medians[0].alias("median_fare"), medians[1].alias("median_distance")
+    )
+
+
+def unusual_fares(fact: DataFrame, times: int = 3) -> DataFrame:
+    """Fact rows that cost over ``times`` times the usual fare between their
+    zones, with that fare: the exact median of the pair's positive fares.
+
+    The median works on counts of equal fares, so it needs memory for a
+    pair's distinct amounts only.  Fares are compared as whole cents.
+    """
+    cents = F.round(F.col("fare_amount").cast("double") * 100).cast("bigint")
+    paid = fact.where(F.col("fare_amount") > 0)
+    pair = ["pickup_location_id", "dropoff_location_id"]
+    usual = paid.groupBy(*pair).agg(F.percentile(cents, F.lit(0.5)).alias("_usual"))
+    high = paid.join(usual, pair).where(cents > times * F.col("_usual"))
+    return high.select(*fact.columns, (F.col("_usual") / 100).alias("usual_fare"))
+
+
+def trips_under_way(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trips under way in each hour of the calendar: those begun by then less
+    those that ended in an earlier hour.  Only counts per hour are summed up."""
+    ends = F.array(
+        F.struct(F.col("pickup_datetime_id").alias("datetime_id"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
+        F.struct(F.col("dropoff_datetime_id").alias("datetime_id"), F.lit(0).alias("begun"), F.lit(1).alias("ended")),
+    )
+    forward = fact.where(F.col("pickup_datetime_id") <= F.col("dropoff_datetime_id"))
+    counts = forward.select(F.inline(ends)).groupBy("datetime_id").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+    hours = calendar.select("datetime_id").join(counts, "datetime_id", "left")
+    by_hour = Window.orderBy("datetime_id")
+    begun = F.sum("begun").over(by_hour.rowsBetween(Window.unboundedPreceding, 0))
+    ended = F.sum("ended").over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    return hours.select("datetime_id", (F.coalesce(begun, F.lit(0)) - F.coalesce(ended, F.lit(0))).alias("under_way_cnt"))
+
+
+def zone_cab_balance(fact: DataFrame) -> DataFrame:
+    """Departures and arrivals per zone and hour, with the zone's running
+    balance.  The running sum covers at most one row an hour and zone."""
+    ends = F.array(
+        F.struct(F.col("pickup_location_id").alias("location_id"), F.col("pickup_datetime_id").alias("datetime_id"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+        F.struct(F.col("dropoff_location_id").alias("location_id"), F.col("dropoff_datetime_id").alias("datetime_id"), F.lit(0).alias("out"), F.lit(1).alias("in")),
+    )
+    counts = fact.select(F.inline(ends)).groupBy("location_id", "datetime_id").agg(
+        F.sum("out").alias("departure_cnt"), F.sum("in").alias("arrival_cnt")
+    )
+    so_far = Window.partitionBy("location_id").orderBy("datetime_id")
+    return counts.withColumn("balance", F.sum(F.col("arrival_cnt") - F.col("departure_cnt")).over(so_far))
+
+
+def ride_summary_cube(fact: DataFrame) -> DataFrame:
+    """Trips and sums of fares, tips and totals by date, payment type and rate
+    code, with every subtotal; null stands for all."""
+    dated = fact.withColumn("ride_date", key_date("pickup_datetime_id"))
+    sums = [F.sum(F.col(c).cast("double")).alias(n) for c, n in (("fare_amount", "fare_sum"), ("tip_amount", "tip_sum"), ("total_amount", "total_sum"))]
+    return dated.cube("ride_date", "payment_type_id", "rate_code_id").agg(F.count(F.lit(1)).alias("ride_cnt"), *sums)

@@ -65,12 +65,7 @@ def split_month_by_day(raw: DataFrame, start: dt.datetime, days: int, path: str)
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType = SPLIT_SCHEMA) -> DataFrame:
     """Landing CSV folders written by ``split_month_by_day``."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**sinks.LANDING_CSV_OPTIONS, multiLine=True).csv(path)
 
 
 # --- star schema ----------------------------------------------------------------------
