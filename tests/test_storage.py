@@ -143,10 +143,10 @@ def test_cleared_fact_keeps_definition(spark, sf_small):
 def test_jdbc_delivery_appends(spark, sf_small):
     url = f"jdbc:derby:memory:{fresh_name('test_wh')};create=true"
     fact = jobs.rides_fact(spark, sf_small)
-    first = warehouse.deliver_to_warehouse(fact, url, "rides_fact")
+    first = warehouse.deliver_to_warehouse(fact, url, "rides_fact", jobs.DEFAULT_PERIOD)
     assert first.schema == fact.schema or [f.name for f in first.schema] == fact.columns
     assert same_multiset(rows(first), rows(fact))[0]
-    assert warehouse.deliver_to_warehouse(fact, url, "rides_fact").count() == 2 * fact.count()
+    assert warehouse.deliver_to_warehouse(fact, url, "rides_fact", jobs.DEFAULT_PERIOD).count() == 2 * fact.count()
 
 
 def test_code_dimension_stored_with_csv_copy(spark, sf_small, scratch):
@@ -184,3 +184,22 @@ def test_clustered_tables_record_their_buckets(spark, sf_small):
         info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
         assert info["Num Buckets"] == "4"
         assert key in info["Bucket Columns"] and key in info["Sort Columns"]
+
+
+def test_several_tasks_share_a_bucket(spark, sf_small):
+    star, _ = warehouse.new_star(spark, "shared_buckets")
+    warehouse.write_clustered_star(jobs.rides_fact(spark, sf_small), jobs.datetime_dim(spark), star, 2, writers=3)
+    files = spark.table(star.fact).select("_metadata.file_name").distinct()
+    buckets = [r[0].split("_")[-1].split(".")[0] for r in files.collect()]
+    assert sorted(set(buckets)) == ["00000", "00001"] and len(buckets) > 2
+
+
+def test_delivered_rows_are_read_in_ranges(spark, sf_small):
+    url = "jdbc:derby:memory:ranges;create=true"
+    back = warehouse.deliver_to_warehouse(jobs.rides_fact(spark, sf_small), url, "rides_fact", jobs.DEFAULT_PERIOD)
+    assert back.rdd.getNumPartitions() == 8
+
+
+def test_an_empty_fact_is_stored_and_read(spark, sf_small, tmp_path):
+    empty = jobs.rides_fact(spark, sf_small).where("false")
+    assert warehouse.write_partitioned_fact(empty, str(tmp_path / "fact")).columns == [*empty.columns, "pickup_date"]

@@ -10,16 +10,17 @@ from pyspark.sql import types as T
 DEFAULT_CODECS = ("uncompressed", "snappy", "gzip", "zstd")
 
 
-def write_clustered(df: DataFrame, table: str, key: str, buckets: int) -> None:
+def write_clustered(df: DataFrame, table: str, key: str, buckets: int, writers: int = 1) -> None:
     """Store ``df`` as a table hashed into ``buckets`` buckets on ``key`` and
     sorted by it within each bucket.  Two tables bucketed the same way on
     their join keys join without moving rows.
 
-    Rows are hash-partitioned on the bucket key first, so each task writes
-    one file per bucket.
+    Each bucket's rows are dealt over ``writers`` tasks by a hash of the row,
+    each writing one file, so a key with very many rows is not left to one.
     """
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
     (
-        df.repartition(buckets, key)
+        df.repartition(buckets * writers, bucket, F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
         .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
@@ -27,6 +28,11 @@ def write_clustered(df: DataFrame, table: str, key: str, buckets: int) -> None:
     )
 
 
+def file_count(df: DataFrame, rows_per_file: int = 5_000_000) -> int:
+    """Files that hold the rows of ``df`` with about ``rows_per_file`` each."""
+    return max(1, -(-df.count() // rows_per_file))
+
+
 def redistribute(df: DataFrame, table: str, partitions: int) -> None:
     """Store ``df`` as a new table spread round-robin over ``partitions``
     files of nearly equal row counts, with no key-based placement."""
@@ -88,7 +94,7 @@ def _footer_sizes(batches):
     for batch in batches:
         rows = []
         for uri in batch["path"]:
-            fs, local = pafs.FileSystem.from_uri(uri)
+            fs, local = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             with fs.open_input_file(local) as handle:
                 meta = pq.ParquetFile(handle).metadata
             for g in range(meta.num_row_groups):

@@ -301,16 +301,13 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str, period: Period
     return warehouse.write_quarantine(trip_records(spark, data_dir), period, path)
 
 
-def _partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, or its parallelism when the
-    setting is not a number."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "")
-    return int(value) if value.isdigit() else spark.sparkContext.defaultParallelism
+# Buckets of the clustered tables. Fixed, so that tables of different runs can be joined in place.
+BUCKETS = 16
 
 
 def _clustered_star(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> warehouse.StarSchema:
     star, _ = warehouse.new_star(spark, "clustered")
-    warehouse.write_clustered_star(rides_fact(spark, data_dir, period), datetime_dim(spark, period), star, _partitions(spark))
+    warehouse.write_clustered_star(rides_fact(spark, data_dir, period), datetime_dim(spark, period), star, BUCKETS)
     return star
 
 
@@ -326,7 +323,8 @@ def redistribute_fact(spark: SparkSession, data_dir: str, period: Period = DEFAU
     star, _ = warehouse.new_star(spark, "redistribute")
     rides_fact(spark, data_dir, period).write.saveAsTable(star.fact)
     target = star.table("rides_fact_even")
-    layout.redistribute(spark.table(star.fact), target, _partitions(spark))
+    stored = spark.table(star.fact)
+    layout.redistribute(stored, target, layout.file_count(stored))
     return spark.table(target)
 
 
@@ -356,7 +354,7 @@ def deliver_fact_to_warehouse(spark: SparkSession, data_dir: str, period: Period
     """Delivers to an in-memory embedded Derby database that only this
     process sees; a real deployment passes its warehouse's JDBC URL."""
     url = f"jdbc:derby:memory:{fresh_name('warehouse')};create=true"
-    return warehouse.deliver_to_warehouse(rides_fact(spark, data_dir, period), url, "rides_fact")
+    return warehouse.deliver_to_warehouse(rides_fact(spark, data_dir, period), url, "rides_fact", period)
 
 
 def monthly_reporting_run(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

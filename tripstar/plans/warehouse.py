@@ -181,10 +181,11 @@ def write_quarantine(raw: DataFrame, period: Period, path: str) -> DataFrame:
 # --- layout ------------------------------------------------------------------------------
 
 
-def write_clustered_star(fact: DataFrame, calendar: DataFrame, star: StarSchema, buckets: int) -> DataFrame:
+def write_clustered_star(fact: DataFrame, calendar: DataFrame, star: StarSchema, buckets: int, writers: int = 4) -> DataFrame:
     """Store fact and calendar bucketed and sorted on the hour key with the
-    same bucket count; returns the stored fact."""
-    layout.write_clustered(fact, star.fact, "pickup_datetime_id", buckets)
+    same bucket count; returns the stored fact.  ``writers`` tasks share each
+    bucket of the fact."""
+    layout.write_clustered(fact, star.fact, "pickup_datetime_id", buckets, writers)
     layout.write_clustered(calendar, star.calendar, "datetime_id", buckets)
     return fact.sparkSession.table(star.fact)
 
@@ -204,18 +205,28 @@ def with_pickup_date(fact: DataFrame) -> DataFrame:
 def write_partitioned_fact(fact: DataFrame, path: str) -> DataFrame:
     """Store the fact with one folder per pickup date, files sorted by the
     pickup hour key; returns the stored rows (pickup_date last)."""
-    layout.write_partitioned(with_pickup_date(fact), path, "pickup_date", "pickup_datetime_id")
-    return fact.sparkSession.read.parquet(path)
+    dated = with_pickup_date(fact)
+    layout.write_partitioned(dated, path, "pickup_date", "pickup_datetime_id")
+    return fact.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 # --- delivery --------------------------------------------------------------------------
 
 
-def deliver_to_warehouse(fact: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
+def deliver_to_warehouse(
+    fact: DataFrame, url: str, table: str, period: Period, properties: dict | None = None, connections: int = 8
+) -> DataFrame:
     """Append fact rows to an external SQL table (created when missing) and
-    return the target's rows.  Appends never deduplicate."""
-    sinks.sink_jdbc(fact, url, table, properties)
-    return fact.sparkSession.read.jdbc(url, table, properties=properties or {})
+    return the target's rows.  Appends never deduplicate.
+
+    The target is read back over ``connections`` ranges of the pickup hour;
+    ``period`` only places their bounds, so rows outside it are read too.
+    """
+    sinks.sink_jdbc(fact, url, table, properties, connections)
+    first, last = (int(hour.strftime("%Y%m%d%H")) for hour in (period.start, period.end))
+    return fact.sparkSession.read.jdbc(
+        url, table, column="pickup_datetime_id", lowerBound=first, upperBound=last + 1, numPartitions=connections, properties=properties or {}
+    )
 
 
 # --- monthly run -------------------------------------------------------------------------

@@ -78,9 +78,10 @@ def sink_jdbc(
 ) -> None:
     """Append rows to a table in an external SQL database, creating the
     table when missing.  At most ``connections`` tasks write at once, each
-    in batches of ``batch_rows`` inserts."""
+    in batches of ``batch_rows`` inserts; the work before the write keeps its
+    own tasks."""
     (
-        df.write.mode("append")
+        df.repartition(connections).write.mode("append")
         .option("numPartitions", connections)
         .option("batchsize", batch_rows)
         .jdbc(url, table, properties=properties or {})
