@@ -96,6 +96,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int, id_col: st
                 lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
                 numbers = [pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), lists, pa.array(np.full(len(rows), task)), pa.array(place)]
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *numbers], [id_col, "piece", "start", "length", "ids", "task", "place"])
+            pa.default_memory_pool().release_unused()  # an executor's workers share its memory
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids array<int>, task bigint, place bigint"
