@@ -20,10 +20,10 @@ from tripstar.llm.packing import pack_documents
 from tripstar.llm.quality import judge_quality
 from tripstar.llm.secrets import find_secrets
 from tripstar.llm.simhash import near_duplicates
-from tripstar.llm.tables import read_table
 from tripstar.llm.urls import judge_urls
 from tripstar.llm.warc import read_records, write_archives
 from tripstar.session import fresh_dir
+from tripstar.sources.tables import read_table
 
 
 def _label_list(labels: Column) -> Column:

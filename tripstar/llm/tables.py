@@ -1,16 +1,12 @@
-"""Reading input tables and storing intermediate ones."""
+"""Storing intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tripstar.session import fresh_dir
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the cluster's shared folder and read back.
 
