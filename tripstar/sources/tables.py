@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.schemas import LANDED_LINE_SCHEMA, LANDED_TRIP_COLUMNS, LANDED_TRIP_SCHEMA, ZONE_LIST_SCHEMA
+from tripstar.schemas import LANDED_LINE_SCHEMA, LANDED_TRIP_SCHEMA, ZONE_LIST_SCHEMA
 
 RAW_TABLES = ("trip_records", "landed_lines", "zone_lookup")
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder; column pruning and filters reach the scan."""
-    return spark.read.parquet(path)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Input table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -62,10 +56,5 @@ def scan_catalog(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def landed_columns(df: DataFrame) -> DataFrame:
-    """The 21 landed trip columns in delivery order."""
-    return df.select(*[F.col(c) for c in LANDED_TRIP_COLUMNS])
-
-
 # Zoneless timestamps in landing CSV files, microseconds kept.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
