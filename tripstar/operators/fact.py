@@ -130,8 +130,11 @@ def calendar_period(calendar: DataFrame) -> Period | None:
     return Period(dt.datetime.strptime(str(first), "%Y%m%d%H"), dt.datetime.strptime(str(last), "%Y%m%d%H"))
 
 
-def rides_fact(raw: DataFrame, calendar: DataFrame | None = None, period: Period | None = None) -> DataFrame:
-    """Fact rows of ``raw`` trip records.
+def rides_fact(
+    raw: DataFrame, calendar: DataFrame | None = None, period: Period | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Fact rows of ``raw`` trip records, followed by the raw columns named in
+    ``carry``.
 
     ``calendar`` is the datetime dimension (re-read whole on each call);
     without it, the calendar of ``period`` is generated.  The calendar's time
@@ -151,7 +154,7 @@ def rides_fact(raw: DataFrame, calendar: DataFrame | None = None, period: Period
         keys.alias("pickup_hour"), F.col("pickup_datetime_id") == F.col("pickup_hour.datetime_id"), "left_semi"
     ).join(keys.alias("dropoff_hour"), F.col("dropoff_datetime_id") == F.col("dropoff_hour.datetime_id"), "left_semi")
     kept = in_calendar.where(~F.col("rate_code_id").isin(*SENTINEL_RATE_CODES))
-    return kept.select(*fact_columns())
+    return kept.select(*fact_columns(), *carry)
 
 
 def classify_rows(raw: DataFrame, calendar: DataFrame | None = None, period: Period | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.operators import dimensions, fact, layout, profiling, quality
 from tripstar.operators.fact import Period
-from tripstar.plans import reports, warehouse
+from tripstar.plans import growing, reports, warehouse
 from tripstar.schemas import (
     FACT_REQUIRED_COLUMNS,
     LOCATION_WIDTHS,
@@ -447,3 +447,58 @@ def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.resent_file_overlap(trip_records(spark, data_dir))
+
+
+# --- loads that build on each other ------------------------------------------------------
+
+
+def grow_warehouse(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, database: str | None = None) -> DataFrame:
+    """One run on the lasting warehouse ``database`` (a new one by default): load
+    the period's trips and all delivered files not loaded before, then report
+    trips and totals per day and payment type from the stored fact."""
+    star = growing.open_warehouse(spark, database) if database else growing.open_warehouse(*_new_database(spark, "lasting"))
+    growing.load_period(trip_records(spark, data_dir), period, star)
+    growing.load_deliveries(landed_lines(spark, data_dir), period, star)
+    return reports.daily_payments(growing.stored_fact(spark, star))
+
+
+def _new_database(spark: SparkSession, name: str) -> tuple[SparkSession, str, str]:
+    return spark, fresh_name(name), f"{fresh_dir(spark, name)}/warehouse"
+
+
+MONTHS = ((2024, 2), (2024, 3), (2024, 4))
+
+
+def backfill_months(spark: SparkSession, data_dir: str, months: tuple[tuple[int, int], ...] = MONTHS) -> DataFrame:
+    """Load several months into one fact table, one run each, with a calendar
+    that covers them all."""
+    star, _ = warehouse.new_star(spark, "backfill")
+    (year, month), (last_year, last_month) = min(months), max(months)
+    after = dt.datetime(last_year + last_month // 12, last_month % 12 + 1, 1)
+    calendar = Period(dt.datetime(year, month, 1), after - dt.timedelta(hours=1))
+    for year, month in months:
+        growing.load_month(trip_records(spark, data_dir), year, month, calendar, star.fact)
+    return spark.table(star.fact)
+
+
+def bulk_load_dimensions(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Write the four dimensions as CSV files, load the files into their typed
+    tables and list what is stored. Refused rows are kept as
+    ``refused_<table>`` in the same database."""
+    star, root = warehouse.new_star(spark, "dimensions")
+    raw = trip_records(spark, data_dir)
+    tables = {
+        "payment_type_dim": dimensions.payment_type_dim(raw), "rate_code_dim": dimensions.rate_code_dim(raw),
+        "location_dim": zone_lookup(spark, data_dir), "datetime_dim": datetime_dim(spark, period),
+    }
+    warehouse.write_dimension_files(tables, f"{root}/files")
+    for name, rows in warehouse.bulk_load_dimensions(spark, f"{root}/files", star).items():
+        rows.write.saveAsTable(star.table(f"refused_{name}"))
+    return reports.dimension_labels({name: spark.table(star.table(name)) for name in tables})
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, days: int = 7) -> DataFrame:
+    """Forecast the period's last ``days`` days per zone and hour from those before."""
+    path = fresh_dir(spark, "pickups")
+    reports.hourly_pickups(rides_fact(spark, data_dir, period)).write.parquet(path)  # counted once, read three times
+    return reports.zone_demand_forecast(spark.read.parquet(path), period.start, period.days - days, days)

@@ -8,10 +8,13 @@ aggregate absorbs hot keys such as a zone that holds a tenth of all pickups.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.time import key_date, key_hour
+from tripstar.functions.time import hour_key, key_date, key_hour, ntz_literal
 from tripstar.operators.joins import broadcast_if_bounded
 
 
@@ -259,6 +262,14 @@ def daily_ride_counts(fact: DataFrame) -> DataFrame:
     return sort_small(per, "ride_date")
 
 
+def daily_payments(fact: DataFrame) -> DataFrame:
+    """Trips and summed recorded total per pickup date and payment type; refunds
+    subtract, and a missing payment type is a group of its own."""
+    return fact.groupBy(key_date("pickup_datetime_id").alias("ride_date"), "payment_type_id").agg(
+        F.count(F.lit(1)).alias("ride_cnt"), F.sum("total_amount").alias("total_amount_sum")
+    )
+
+
 def rides_by_weekday(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Trips per pickup weekday, Monday 0 to Sunday 6."""
     joined = fact.select("pickup_datetime_id").join(_pickup_calendar(calendar, "weekday"), "pickup_datetime_id")
@@ -399,3 +410,54 @@ def ride_summary_cube(fact: DataFrame) -> DataFrame:
     dated = fact.withColumn("ride_date", key_date("pickup_datetime_id"))
     sums = [F.sum(F.col(c).cast("double")).alias(n) for c, n in (("fare_amount", "fare_sum"), ("tip_amount", "tip_sum"), ("total_amount", "total_sum"))]
     return dated.cube("ride_date", "payment_type_id", "rate_code_id").agg(F.count(F.lit(1)).alias("ride_cnt"), *sums)
+
+
+def hourly_pickups(fact: DataFrame) -> DataFrame:
+    """Trips per pickup zone and hour key."""
+    return fact.groupBy("pickup_location_id", "pickup_datetime_id").agg(F.count(F.lit(1)).alias("ride_cnt"))
+
+
+def zone_demand_forecast(pickups: DataFrame, start: dt.datetime, learn_days: int, days: int = 7, prior: float = 100.0) -> DataFrame:
+    """Expected pickups per zone and hour for ``days`` days, learned from the
+    ``learn_days`` days before them, beside the actual number.
+
+    A zone's mean at that hour of day is multiplied by how far the whole city's
+    pickups at that weekday and hour differ from their mean. ``prior`` trips on
+    both sides of that ratio keep it near 1 where the city has few trips.
+    ``pickups`` comes from ``hourly_pickups``; zones without a trip in the
+    learning days are left out.
+    """
+    pickups, date = pickups.where("pickup_location_id IS NOT NULL"), key_date("pickup_datetime_id")
+    first, cut, end = (F.lit(start.date() + dt.timedelta(days=n)) for n in (0, learn_days, learn_days + days))
+    seen = pickups.where((date >= first) & (date < cut)).select("pickup_location_id", "ride_cnt", F.weekday(date).alias("weekday"), key_hour("pickup_datetime_id").alias("hour"))
+    usual = seen.groupBy("pickup_location_id", "hour").agg((F.sum("ride_cnt") / learn_days).alias("mean_cnt"))
+
+    # How often each weekday occurs in the learning days.
+    weekdays = [(start + dt.timedelta(days=n)).weekday() for n in range(learn_days)]
+    times = F.get(F.array(*[F.lit(weekdays.count(day)) for day in range(7)]), F.col("weekday"))
+    by_hour = seen.groupBy("weekday", "hour").agg(F.sum("ride_cnt").alias("cnt"))
+    expected = F.sum("cnt").over(Window.partitionBy("hour")) / learn_days * times
+    city = by_hour.select("weekday", "hour", ((F.col("cnt") + prior) / (expected + prior)).alias("factor"))
+
+    hours = F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1)))
+    at = F.timestamp_add("HOUR", F.col("ahead"), ntz_literal(start + dt.timedelta(days=learn_days)))
+    ahead = usual.select("pickup_location_id").distinct().select("pickup_location_id", hours.alias("ahead")).select(
+        "pickup_location_id", hour_key(at).alias("pickup_datetime_id"), F.weekday(at).alias("weekday"), F.hour(at).alias("hour")
+    )
+    actual = pickups.where((date >= cut) & (date < end))
+    joined = ahead.join(usual, ["pickup_location_id", "hour"], "left").join(city, ["weekday", "hour"], "left")
+    return joined.join(actual, ["pickup_location_id", "pickup_datetime_id"], "left").select(
+        "pickup_location_id", "pickup_datetime_id", F.coalesce("ride_cnt", F.lit(0)).alias("ride_cnt"),
+        F.coalesce(F.col("mean_cnt") * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("forecast_cnt"),
+    )
+
+
+def dimension_labels(tables: dict[str, DataFrame]) -> DataFrame:
+    """table_name, key_value and label of every row of the stored dimensions. The
+    label is the code's or zone's name, or the hour's time."""
+    labels = {
+        "payment_type_dim": F.col("payment_type_name"), "rate_code_dim": F.col("rate_code_name"),
+        "location_dim": F.col("zone"), "datetime_dim": F.col("datetime").cast("string"),
+    }
+    parts = [df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).alias("key_value"), labels[name].alias("label")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)

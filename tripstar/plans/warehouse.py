@@ -32,7 +32,7 @@ from tripstar.schemas import (
 )
 from tripstar.session import fresh_dir, fresh_name
 from tripstar.sources import sinks
-from tripstar.sources.tables import CSV_TIMESTAMP_FORMAT
+from tripstar.sources.csvfiles import CORRUPT
 
 
 class LoadRejected(Exception):
@@ -141,24 +141,62 @@ def load_star_schema(raw: DataFrame, period: Period, star: StarSchema) -> DataFr
     return spark.table(star.fact)
 
 
-def load_location_dim(zones: DataFrame, table: str) -> DataFrame:
-    """Load the supplied zone list all or nothing.
+def load_whole(rows: DataFrame, table: str, schema: T.StructType, widths: dict[str, int]) -> DataFrame:
+    """Load a dimension all or nothing.
 
-    The table is dropped and recreated with its declared widths first.
-    Rows with a null id or a label wider than declared (UTF-8 bytes) then
-    make the job fail with the table empty; the exception carries every
-    offending row.  Otherwise the rows are stored unchanged (repeated ids
-    kept).
+    The table is dropped and recreated with its declared widths first. Rows with
+    a null key (the first column), with a label wider than declared (UTF-8 bytes)
+    or with text in a ``_corrupt_record`` column then make the job fail with the
+    table empty; the exception carries every offending row. Otherwise the rows
+    are stored unchanged (repeated keys kept).
     """
-    spark = zones.sparkSession
-    sinks.recreate_table(spark, table, LOCATION_DIM_SCHEMA, ("location_id",), LOCATION_WIDTHS)
-    offenders = quality.width_violations(zones, ["location_id"], LOCATION_WIDTHS)
+    spark, key = rows.sparkSession, schema.names[0]
+    sinks.recreate_table(spark, table, schema, (key,), widths)
+    offenders = quality.width_violations(rows, [key], widths | ({CORRUPT: -1} if CORRUPT in rows.columns else {}))
     if offenders.limit(1).count():
-        raise LoadRejected("zone list breaks a declared width or NOT NULL rule; nothing stored", offenders)
-    dimensions.location_dim(zones).write.insertInto(table)
+        raise LoadRejected(f"rows of {table} break a declared width or NOT NULL rule; nothing stored", offenders)
+    rows.select(*schema.names).write.insertInto(table)
     return spark.table(table)
 
 
+def load_location_dim(zones: DataFrame, table: str) -> DataFrame:
+    """Load the supplied zone list all or nothing (see ``load_whole``)."""
+    return load_whole(dimensions.location_dim(zones), table, LOCATION_DIM_SCHEMA, LOCATION_WIDTHS)
+
+
+# Per dimension table: its schema, and the label widths in UTF-8 bytes.
+DIMENSIONS = {
+    "payment_type_dim": (PAYMENT_TYPE_DIM_SCHEMA, {"payment_type_name": 15}),
+    "rate_code_dim": (RATE_CODE_DIM_SCHEMA, {"rate_code_name": 25}),
+    "location_dim": (LOCATION_DIM_SCHEMA, LOCATION_WIDTHS),
+    "datetime_dim": (DATETIME_DIM_SCHEMA, {}),
+}
+
+
+def write_dimension_files(tables: dict[str, DataFrame], folder: str) -> None:
+    """One CSV file with a header line per dimension. Their size is bounded by
+    labels, zones and the hours of the period."""
+    for name, rows in tables.items():
+        sinks.sink_csv(rows.coalesce(1), f"{folder}/{name}")
+
+
+def bulk_load_dimensions(spark: SparkSession, folder: str, star: StarSchema) -> dict[str, DataFrame]:
+    """Load the dimension CSV files under ``folder`` into their recreated tables.
+
+    The header line is skipped and columns match by position. Each file is stored
+    whole or not at all; returns the offending rows per table that was refused.
+    """
+    refused = {}
+    for name, (schema, widths) in DIMENSIONS.items():
+        fields = [T.StructField(f.name, f.dataType) for f in schema.fields] + [T.StructField(CORRUPT, T.StringType())]
+        rows = read_landing_csv(spark, f"{folder}/{name}", T.StructType(fields))
+        try:
+            load_whole(rows, star.table(name), schema, widths)
+        except LoadRejected as rejected:
+            refused[name] = rejected.rows
+    return refused
+
+
 def store_code_dimension(dim: DataFrame, table: str, schema: T.StructType, csv_path: str) -> DataFrame:
     """Store a code dimension as a typed table (recreated) and as a CSV copy
     with a header line, replacing earlier output; returns the stored rows.

@@ -31,11 +31,11 @@ def headers(lines: DataFrame, quoted: bool = True) -> DataFrame:
     return first.select("source_file", header_names(F.col("line"), quoted).alias("header"))
 
 
-def field_positions(lines: DataFrame) -> DataFrame:
-    """One row per file: the 0-based position of each trip field in its
+def field_positions(lines: DataFrame, fields: list[tuple[str, T.DataType]] = RAW_TRIP_FIELDS) -> DataFrame:
+    """One row per file: the 0-based position of each of ``fields`` in its
     header (-1 when absent) and the header's field count, worked out once
     per file rather than once per line."""
-    wanted = F.array(*[F.lit(name) for name, _ in RAW_TRIP_FIELDS])
+    wanted = F.array(*[F.lit(name) for name, _ in fields])
     h = F.col("header")
     return headers(lines).select(
         "source_file",
@@ -70,8 +70,8 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty data lines with typed fields and an ``_ok`` flag.
+def typed_lines(lines: DataFrame, fields: list[tuple[str, T.DataType]] = RAW_TRIP_FIELDS) -> DataFrame:
+    """Non-empty data lines with typed ``fields`` and an ``_ok`` flag.
 
     Typed fields come out of a one-row ``inline`` generator and ``_ok`` is
     computed from its output.  A filter on ``_ok`` then stays above the
@@ -79,12 +79,12 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     every reference and split each line dozens of times.
     """
     data = spread(lines.where((F.col("line_number") > 1) & (strip_line_end(F.col("line")) != "")))
-    joined = data.join(broadcast_if_bounded(field_positions(lines)), "source_file", "left")
+    joined = data.join(broadcast_if_bounded(field_positions(lines, fields)), "source_file", "left")
     raw = raw_fields(strip_line_end(F.col("line")))
     staged = joined.select("source_file", "line_number", "line", "_pos", "_width", raw.alias("_raw"))
     staged = staged.withColumn("_fields", unquoted(F.col("_raw")))
     parts = []
-    for i, (name, data_type) in enumerate(RAW_TRIP_FIELDS):
+    for i, (name, data_type) in enumerate(fields):
         text = F.get(F.col("_fields"), F.get(F.col("_pos"), F.lit(i)))
         value = typed_field(text, data_type)
         if isinstance(data_type, T.StringType):
@@ -94,10 +94,10 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     typed = F.inline(F.array(F.struct(*parts, same_width.alias("_same_width"))))
     out = staged.select("source_file", "line_number", "line", typed)
     checks = [F.col("_same_width")]
-    for i, (name, _) in enumerate(RAW_TRIP_FIELDS):
-        checks.append(field_ok(F.col(f"_t{i}"), F.col(name)))
+    for i, (name, _) in enumerate(fields):
+        checks.append(field_ok(F.col(f"_t{i}"), F.col(f"`{name}`")))
     ok = reduce(lambda a, b: a & b, [F.coalesce(c, F.lit(False)) for c in checks])
-    return out.select("source_file", "line_number", "line", *[n for n, _ in RAW_TRIP_FIELDS], ok.alias("_ok"))
+    return out.select("source_file", "line_number", "line", *[F.col(f"`{n}`") for n, _ in fields], ok.alias("_ok"))
 
 
 def good_rows(typed: DataFrame) -> DataFrame:
