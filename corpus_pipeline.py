@@ -28,15 +28,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle=4, max_distance=4)
-    dropped = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    kept = docs.join(broadcast_if_bounded(dropped), "doc_id", "left_anti").select(docs.columns)
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    """Keep one document of each near-duplicate group, that with the smallest id.
+
+    Documents may share an id, so a row is known by its id and its content.
+    """
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("_row", row)
+    groups = stored(near_duplicates(keyed, shingle=4, max_distance=4, id_col="_row").groupBy("_row", "component_id").count(), "groups")
+    dropped = groups.where("_row <> component_id").select("_row")
+    kept = keyed.join(broadcast_if_bounded(dropped), "_row", "left_anti")
+    repeated = groups.where("_row = component_id AND count > 1").select("_row")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+        return kept.select(docs.columns)
+    once = kept.join(broadcast_if_bounded(repeated), "_row", "left_anti")
+    return once.unionByName(kept.join(broadcast_if_bounded(repeated), "_row", "left_semi").dropDuplicates(["_row"])).select(docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -177,5 +177,16 @@ def test_pipeline_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == 61
 
 
+def test_near_duplicates_with_shared_ids(spark):
+    # Made-up rows: id 1 names two different texts, and one of them has a copy under id 0.
+    a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(0, a), (1, a), (1, b), (None, c), (None, c), (2, c + " more")]
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text)) for i, text in rows], DOC_SCHEMA)
+    kept = corpus_pipeline.near_dedup(spark, docs, "")
+    assert kept.columns == docs.columns
+    texts = [(r.doc_id, r.text) for r in kept.collect()]
+    assert (0, a) in texts and (1, b) in texts and len(texts) == 3
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.isfile(default_tokenizer())
