@@ -1,11 +1,12 @@
 """Run one warehouse job from the command line.
 
-    python -m tripstar JOB DATA_DIR [--start HOUR --end HOUR] [--out PATH] [--show N]
+    python -m tripstar JOB DATA_DIR [--start HOUR --end HOUR] [--database NAME] [--out PATH] [--show N]
 
 JOB is a function of ``tripstar.plans.jobs`` (``peak_hours``,
 ``load_star_schema``, ...); DATA_DIR holds ``trip_records.parquet``,
 ``landed_lines.parquet`` and ``zone_lookup.parquet``.  The load period runs
-from one hour to another, both included (``2024-04-01T00``).  With ``--out`` the
+from one hour to another, both included (``2024-04-01T00``).  ``--database``
+names the lasting warehouse that ``grow_warehouse`` adds to.  With ``--out`` the
 result is written there as Parquet, replacing earlier output; otherwise the
 first rows are printed.  The session comes from the usual Spark settings
 (``spark-submit`` or ``PYSPARK_SUBMIT_ARGS``).
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--start", type=dt.datetime.fromisoformat, help="first hour of the load period")
     parser.add_argument("--end", type=dt.datetime.fromisoformat, help="last hour of the load period")
+    parser.add_argument("--database", help="lasting warehouse to load into")
     args = parser.parse_args(argv)
     job, options = getattr(jobs, args.job), {}
     if args.start or args.end:
@@ -51,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
         if "period" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} has no load period")
         options["period"] = Period(args.start, args.end)
+    if args.database:
+        if "database" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} has no lasting warehouse")
+        options["database"] = args.database
     spark = SparkSession.builder.appName(f"tripstar-{args.job}").getOrCreate()
     result = job(spark, args.data_dir, **options)
     if args.out:
