@@ -34,11 +34,12 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices per document."""
     found = scan_licenses(read_table(spark, folder, "documents"))
     base, starts = F.col("places.label"), F.col("places.start")
-    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
+    held = F.concat("notices.containment", "passages.containment")
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(held), F.lit(0.0)))
     return found.select(
         "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
         F.array_min(starts).cast("bigint").alias("first_word"), F.array_max(starts).cast("bigint").alias("last_word"),
-        _label_list(base).alias("base_labels"), _label_list(F.concat(base, "notices.label")).alias("labels"), score.alias("score"),
+        _label_list(base).alias("base_labels"), _label_list(F.concat(base, "notices.label", "passages.label")).alias("labels"), score.alias("score"),
     )
 
 
