@@ -1,8 +1,8 @@
 """Secrets in text: fixed formats, and literals assigned to sensitive names.
 
 Fixed formats are regular expressions. The rest comes from assignment-aware
-lexing: source and configuration lines are read as name-value pairs, names
-that refer to other names are followed to the literal they stand for, and each
+lexing: source and configuration text is read as name-value pairs, names that
+refer to other names are followed to all literals they stand for, and each
 literal is scored by the sensitive names that lead to it.
 """
 
@@ -22,10 +22,25 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # Kinds of span in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
-# A name, an assignment sign and a value: quoted, or up to white space or a separator.
+# A literal in one or three quotes. Only the latter may hold line ends, unless escaped.
+QUOTED = r"""(?:[A-Za-z@$]{0,2}(?:\"{3}(?:[^\\]|\\.)*?\"{3}|'{3}(?:[^\\]|\\.)*?'{3}|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'))"""
+# A type after a colon, such as "str | None", "&'static str" or "Map<String, String>".
+ANGLED = r"<(?:[^<>\n]|<(?:[^<>\n]|<[^<>\n]{0,99}+>){0,99}+>){0,99}+>"
+SQUARE = r"\[(?:[^\[\]\n]|\[(?:[^\[\]\n]|\[[^\[\]\n]{0,99}+\]){0,99}+\]){0,99}+\]"
+ATOM = rf"""(?>(?:[&*]*(?:'\w+[ \t]+)?(?:mut[ \t]+)?[A-Za-z_][\w.:]*+(?:{ANGLED}|{SQUARE})?|{SQUARE}|"[^"=\n]{{1,99}}"|'[^'=\n]{{1,99}}')[?!*]*)"""
+TYPED = rf""":[ \t]*{ATOM}(?:[ \t]*[|&][ \t]*{ATOM}){{0,9}}+(?:[ \t]+=(?![=>])|=(?=[ \t]*{QUOTED}))"""
+# Go and SQL put the type behind the name without a colon.
+BARE_TYPE = r"(?:[ \t]+(?:\*?string|\[\]byte|(?i:n?(?:var)?char|text)(?:\(\w+\))?)(?=[ \t]*=))?"
+# A name, an assignment sign and a value: quoted, perhaps on a later line, or up to white space or a separator.
 PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*("(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"',;(){}\[\]]+)""", re.A
+    rf"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)["'\]]{{0,2}}{BARE_TYPE}[ \t]*(?:{TYPED}|:=|=>|=(?!=)|:(?![:/]))"""
+    rf"""(?:[ \t]*(?:\\\r?\n[ \t]*)?(?:(?P<quoted>{QUOTED})|(?P<bare>[^\s"',;(){{}}\[\]\\][^\s"',;(){{}}\[\]]*|\\[^\s"',;(){{}}\[\]]+))"""
+    rf"""|(?P<open>\s*+(?:\(\s*+)?)(?P<later>{QUOTED})(?![ \t]*[:=]))""", re.A | re.S
 )
+# What may stand between the parts of one literal, without and within parentheses.
+PART = re.compile(rf"""(?:\s*\+\s*|[ \t]*\\\r?\n[ \t]*|[ \t]+)({QUOTED})(?![ \t]*[:=])""", re.A | re.S)
+PART_WITHIN = re.compile(rf"""\s*(?:\+\s*)?({QUOTED})(?![ \t]*[:=])""", re.A | re.S)
+INNER = re.compile(r"""[A-Za-z@$]{0,2}(?:(\"{3}|'{3})(?:\\\r?\n)?\s*(.*?)\s*\1|(["'])(.*)\3)""", re.A | re.S)
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_][\w.-]*)\}?", re.A)
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
 
@@ -55,27 +70,52 @@ def literal_score(value: str) -> float:
     return min(1.0, entropy / 3) * min(1.0, mixed)
 
 
+def assignments(text: str) -> list[tuple[str, str | None, str, int, int]]:
+    """(name, name it refers to, literal, start, end) of every assignment.
+    The parts of a continued literal are joined."""
+    found = []
+    for m in PAIR.finditer(text):
+        if m["bare"]:
+            ref = REFERENCE.fullmatch(m["bare"])
+            found.append((m["name"], ref and ref[1], m["bare"], *m.span("bare")))
+            continue
+        span, literal = m.span("quoted" if m["quoted"] else "later"), ""
+        more, start, end = PART_WITHIN if "(" in (m["open"] or "") else PART, None, 0
+        while span:
+            inner = INNER.fullmatch(text, *span)
+            group = 2 if inner[1] else 4
+            literal += re.sub(r"\\\r?\n", "", inner[group])
+            start, end = inner.start(group) if start is None else start, inner.end(group)
+            part = more.match(text, span[1])
+            span = part and part.span(1)
+        found.append((m["name"], None, literal, start, end))
+    return found
+
+
 def assigned_secrets(text: str, threshold: float) -> list[tuple[int, int]]:
     """Spans of literals that reach ``threshold`` through a sensitive name."""
-    pairs, at = [], 0
-    for line in text.split("\n"):
-        if "=" in line or ":" in line:
-            pairs += [(m[1], m[2], at + m.start(2), at + m.end(2)) for m in PAIR.finditer(line)]
-        at += len(line) + 1
-    if not any(name_score(name) for name, *_ in pairs):
+    lower = text.lower()
+    if not any(word in lower for word in SENSITIVE):
         return []
-    values = {}
-    for name, value, *span in pairs:
-        values.setdefault(name, (value, *span))
+    pairs = assignments(text)
+    scores = {name: name_score(name) for name, *_ in pairs}
+    refers: dict[str, set[str]] = {}
+    for name, ref, *_ in pairs:
+        if ref in scores and ref != name:
+            refers.setdefault(name, set()).add(ref)
+    # Every name gets the highest score of the names that lead to it.
+    done: set[str] = set()
+    for first in sorted(filter(scores.get, scores), key=scores.get, reverse=True):
+        score, reached = scores[first], [first]
+        while reached:
+            name = reached.pop()
+            if name not in done:
+                done.add(name)
+                scores[name] = max(score, scores[name])
+                reached += refers.get(name, ())
     found = set()
-    for name, value, start, end in pairs:
-        score, followed = name_score(name), {name}
-        while score and (ref := REFERENCE.fullmatch(value)) and ref[1] in values and ref[1] not in followed:
-            followed.add(ref[1])
-            value, start, end = values[ref[1]]
-        if value[:1] in "\"'":
-            value, start, end = value[1:-1], start + 1, end - 1
-        if score and score * literal_score(value) >= threshold:
+    for name, ref, literal, start, end in pairs:
+        if scores[name] and ref not in refers.get(name, ()) and scores[name] * literal_score(literal) >= threshold:
             found.add((start, end))
     return sorted(found)
 
