@@ -20,6 +20,7 @@ from tripstar.llm.packing import pack_documents
 from tripstar.llm.quality import judge_quality
 from tripstar.llm.secrets import find_secrets
 from tripstar.llm.simhash import near_duplicates
+from tripstar.llm.toxicity import score_toxicity, train as train_toxicity
 from tripstar.llm.urls import judge_urls
 from tripstar.llm.warc import read_records, write_archives
 from tripstar.session import fresh_dir
@@ -115,3 +116,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
