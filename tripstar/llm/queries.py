@@ -17,6 +17,7 @@ from tripstar.llm.licenses import scan_licenses
 from tripstar.llm.mixing import mix_sources
 from tripstar.llm.neighbours import nearest_neighbours
 from tripstar.llm.packing import pack_documents
+from tripstar.llm.phrases import mine_phrases
 from tripstar.llm.quality import judge_quality
 from tripstar.llm.secrets import find_secrets
 from tripstar.llm.simhash import near_duplicates
@@ -124,3 +125,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most often stand together."""
+    return mine_phrases(read_table(spark, folder, "documents"))
