@@ -78,7 +78,7 @@ def block_words(block: str, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarr
     ends, inside = kinds == 1, np.concatenate(([False], kinds == 0, [False]))
     starts, stops = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
     # Letters times growing powers of a factor are summed up; each word's sum is then brought back to the power 0.
-    room = max(_BLOCK, 1 << len(codes).bit_length()) + 1
+    room = max(2 * _BLOCK, len(codes)) + 1
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(codes + np.uint64(1)) * _powers(_FACTOR, room)[: len(codes)])))
     back = _powers(pow(_FACTOR, -1, 1 << 64), room)[starts]
     hashes = _mixed((sums[stops] - sums[starts]) * back ^ np.uint64(xxhash.xxh64_intdigest(lang)))
