@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.rows import DOC_SCHEMA, ODD_TEXTS, documents, prose
-from tripstar.llm.language import identify_languages, train
+from tripstar.llm.language import gram_buckets, identify_languages, train
 from tripstar.llm.mixing import find_exponent, mix_sources
 from tripstar.llm.neighbours import nearest_neighbours
 from tripstar.llm.packing import best_fit, cut, pack_documents
@@ -34,17 +34,32 @@ def test_held_out_languages(spark):
     model = train(spark.createDataFrame(rows + [(99, "text", None, "s", 0), (98, None, "aa", "s", 0)], DOC_SCHEMA))
     assert model.languages == ["aa", "bb"]
     held_out = [text(lang) for lang in ["aa", "bb"] * 20]
-    found = identify_languages(documents(spark, held_out + [None, "", "123 !"], extra="score"), model).orderBy("doc_id").collect()
+    found = identify_languages(documents(spark, held_out + [None, "", "123 !", "½ ² Ⅷ"], extra="score"), model).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in found[:40]] == ["aa", "bb"] * 20
-    assert [r["lang_pred"] for r in found[40:]] == ["und"] * 3
+    assert [r["lang_pred"] for r in found[40:]] == ["und"] * 4
     nothing = train(spark.createDataFrame([], DOC_SCHEMA))
-    assert nothing.predict("text") == ("und", 0.0)
+    assert nothing.predict(["text", None]) == [("und", 0.0)] * 2
+
+
+def test_language_scores_equal_plain_bayes(spark):
+    rows = [(i, prose(i, 30), ["aa", "bb", "cc"][i % 3], "s", 0) for i in range(30)]
+    model = train(spark.createDataFrame(rows, DOC_SCHEMA))
+    texts = [prose(i, 1 + 40 * (i % 3)) for i in range(50, 60)] + [None, "é" * 400_000]
+    for text, (lang, score) in zip(texts, model.predict(texts)):
+        if text:
+            logs = model.priors + sum(model.weights[buckets].sum(axis=0, dtype=float) for buckets in gram_buckets(text))
+            chances = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+            assert (lang, score) == (model.languages[int(logs.argmax())], pytest.approx(chances.max()))
+
+
+def test_a_language_of_copies_is_learned(spark):
+    copies = [(i, "abcd efgh abcd", "aa", "s", 0) for i in range(500)] + [(i, prose(i, 20), "bb", "s", 0) for i in range(500)]
+    assert train(spark.createDataFrame(copies, DOC_SCHEMA), max_docs=100).predict(["abcd efgh"])[0][0] == "aa"
 
 
 def test_token_ids_equal_the_tokenizer():
     plain = Tokenizer.from_file(default_tokenizer())
-    plain.encode_special_tokens = True
-    for text in [*ODD_TEXTS, "It's  3 o'clock\t\n\n ok<|endoftext|>", "\x00\x1c\u2028 é̂ 👍🏽" * 3]:
+    for text in [*ODD_TEXTS, "It's  3 o'clock\t\n\n ok<|endoftext|>", "<|endoftext|> hi <|endoftext", "<|endoftext|><|endoftext|>\n", "\x00\x1c\u2028 é̂ 👍🏽" * 3]:
         assert token_ids(text, default_tokenizer()).tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 

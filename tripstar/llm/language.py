@@ -3,7 +3,6 @@ trigrams."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 # Characters scored at a time, so that a very long text needs no more memory.
 _BLOCK = 1 << 18
 
@@ -37,23 +35,39 @@ class LanguageModel:
     weights: np.ndarray
     priors: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; ``und`` and 0
-        for a text without letters, or if nothing was learned."""
-        if not text or not self.languages or not LETTER.search(text):
-            return "und", 0.0
-        logs = self.priors.copy()
-        for buckets in gram_buckets(text):
-            logs += self.weights[buckets].sum(axis=0, dtype=np.float64)
-        best = int(logs.argmax())
-        return self.languages[best], float(1 / np.exp(logs - logs[best]).sum())
-
-
-def train(docs: DataFrame, max_docs: int = 50_000, text_col: str = "text", lang_col: str = "lang", smoothing: float = 0.5) -> LanguageModel:
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its posterior probability; ``und``
+        and 0 for a text without letters, or if nothing was learned.
+
+        The texts' trigram counts are a sparse matrix, given by each text's
+        buckets one after another, which is multiplied by the weights in blocks.
+        """
+        logs, held, size = np.tile(self.priors, (len(texts), 1)), [], 0
+
+        def add_held() -> None:
+            rows, buckets = [row for row, _ in held], [found for _, found in held]
+            starts = np.cumsum([0, *map(len, buckets[:-1])])
+            np.add.at(logs, rows, np.add.reduceat(self.weights[np.concatenate(buckets)], starts, axis=0, dtype=np.float64))
+
+        lettered = [bool(text and self.languages) and any(map(str.isalpha, text)) for text in texts]
+        for row in np.flatnonzero(lettered):
+            for buckets in gram_buckets(texts[row]):
+                held.append((row, buckets))
+                size += len(buckets)
+                if size >= _BLOCK:
+                    add_held()
+                    held, size = [], 0
+        if held:
+            add_held()
+        best = [int(line.argmax()) if known else -1 for line, known in zip(logs, lettered)]
+        return [("und", 0.0) if at < 0 else (self.languages[at], float(1 / np.exp(line - line[at]).sum())) for line, at in zip(logs, best)]
+
+
+def train(docs: DataFrame, max_docs: int = 50_000, text_col: str = "text", lang_col: str = "lang", smoothing: float = 0.5, seed: int = 3) -> LanguageModel:
     """A model of the labelled rows of ``docs``; null labels and texts are left out.
 
     A language with more than about ``max_docs`` labelled rows is learned from
-    that many, chosen by a hash of the text. Tasks count trigrams of their own
+    that many, drawn row by row, so that copies of a text are not all lost. Tasks count trigrams of their own
     rows; what reaches the driver is one count per language and bucket.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
@@ -61,8 +75,7 @@ def train(docs: DataFrame, max_docs: int = 50_000, text_col: str = "text", lang_
     if not totals:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = sorted(totals)
-    share = F.coalesce(*[F.when(F.col("lang") == lang, min(1.0, max_docs / totals[lang])) for lang in languages])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = labelled.sampleBy("lang", {lang: min(1.0, max_docs / number) for lang, number in totals.items()}, seed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -92,7 +105,7 @@ def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(text.as_py()) for text in texts]
+        found = [answer for at in range(0, len(texts), 500) for answer in shared.value.predict(texts.slice(at, 500).to_pylist())]
         return pa.StructArray.from_arrays(
             [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"]
         )

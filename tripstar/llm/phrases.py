@@ -168,13 +168,15 @@ def word_graph(docs: DataFrame, min_count: int, lang_col: str, text_col: str) ->
     total = words.where("hash = 0").agg(F.sum("n")).first()[0] or 0
     hot = words.where((F.col("hash") != 0) & (F.col("n") * _HOT > total)).select("hash").toArrow()["hash"].to_numpy().view(np.uint64)
     edges = texts.mapInArrow(_edge_counter(hot), "salt int, first bigint, second bigint, third bigint, n bigint").repartition("salt", "first", "second")
-    heavy = edges.groupBy("salt", "first", "second", "third").agg(F.sum("n").alias("n")).where((F.col("third") != 0) & (F.col("n") >= min_count))
-    flows = edges.groupBy("salt", "first", "second").agg(F.sum("n").alias("n"))
-    hot_pair = F.col("first").isin(*[int(h) for h in hot.view(np.int64)]) & F.col("second").isin(*[int(h) for h in hot.view(np.int64)])
-    flows = flows.where((F.col("n") >= min_count) | hot_pair).withColumn("third", F.lit(0).cast("bigint"))
-    graph = stored(heavy.unionByName(flows), "graph")
-    pairs = graph.where("third = 0").groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    return words.where(F.col("n") > 0), stored(pairs, "pairs"), graph.where("third <> 0").select("first", "second", "third", "n")
+    # Both read one shuffle, as neither filters by a column that could be filtered before it.
+    counted = edges.groupBy("salt", "first", "second", "third").agg(F.sum("n").alias("n"))
+    flows = counted.groupBy("salt", "first", "second").agg(F.sum("n").alias("n"), F.max("third").alias("third"))
+    hot_pair = F.col("first").isin(hot.view(np.int64).tolist()) & F.col("second").isin(hot.view(np.int64).tolist())
+    both = counted.where(F.col("n") >= min_count).withColumn("is_edge", F.lit(True))
+    both = both.unionByName(flows.where((F.col("n") >= min_count) | hot_pair).withColumn("is_edge", F.lit(False)))
+    graph = stored(both.drop("salt"), "graph")
+    pairs = graph.where("NOT is_edge").groupBy("first", "second").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return words, stored(pairs, "pairs"), graph.where("is_edge AND third <> 0").select("first", "second", "third", "n")
 
 
 def path_lengths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -231,7 +233,7 @@ def mine_phrases(
 
     # Each part of a language keeps its own best first, so that no task ranks all of it.
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(_SALTS))).orderBy(*order)
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(16))).orderBy(*order)
     best = scored.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = words.where("hash = 0").select("lang", F.col("n"))

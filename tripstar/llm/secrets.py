@@ -51,7 +51,7 @@ FOUND = pa.struct([
 # How strongly a word within a name says that its value is secret.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "credential": 0.9, "credentials": 0.9,
-    "apikey": 1.0, "token": 0.9, "bearer": 0.8, "auth": 0.6, "key": 0.5, "private": 0.5, "access": 0.3, "signing": 0.4,
+    "apikey": 1.0, "token": 0.9, "bearer": 0.8, "auth": 0.4, "key": 0.4, "private": 0.5, "access": 0.3, "signing": 0.4, "api": 0.4,
 }
 PLACEHOLDER = re.compile(r"example|changeme|placeholder|your[_-]|dummy|redacted|x{4}|\*{3}|<.*>|\$\{", re.I)
 
@@ -61,23 +61,39 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in set(NAME_PARTS.findall(name))))
 
 
+def _run_length(value: str) -> float:
+    """The mean length of runs of letters of one case pattern or of digits:
+    long in words, short in random characters."""
+    runs = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+", value)
+    return sum(map(len, runs)) / max(1, len(runs))
+
+
 def literal_score(value: str) -> float:
     """0 to 1: how far a literal looks like a secret rather than a word."""
     if len(value) < 8 or PLACEHOLDER.search(value) or re.search(r"\s", value):
         return 0.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    mixed = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")) / 2
-    return min(1.0, entropy / 3) * min(1.0, mixed)
+    random = bool(re.search("[0-9]", value)) or _run_length(value) < 4
+    return min(1.0, entropy / 3) * (1.0 if random else 0.5)
+
+
+def is_reference(value: str, following: str) -> bool:
+    """True when unquoted text names something else: it is called or indexed, or
+    made of words joined by dots, dashes or underscores."""
+    if following[:1] in ("(", "["):
+        return True
+    return bool(REFERENCE.fullmatch(value)) and _run_length(value) >= 4 and ("." in value or not re.search("[0-9]", value))
 
 
 def assignments(text: str) -> list[tuple[str, str | None, str, int, int]]:
-    """(name, name it refers to, literal, start, end) of every assignment.
-    The parts of a continued literal are joined."""
+    """(name, name it refers to, literal, start, end) of every assignment. The
+    parts of a continued literal are joined; a reference has an empty literal."""
     found = []
     for m in PAIR.finditer(text):
         if m["bare"]:
             ref = REFERENCE.fullmatch(m["bare"])
-            found.append((m["name"], ref and ref[1], m["bare"], *m.span("bare")))
+            literal = "" if is_reference(m["bare"], text[m.end("bare") : m.end("bare") + 1]) else m["bare"]
+            found.append((m["name"], ref and ref[1], literal, *m.span("bare")))
             continue
         span, literal = m.span("quoted" if m["quoted"] else "later"), ""
         more, start, end = PART_WITHIN if "(" in (m["open"] or "") else PART, None, 0

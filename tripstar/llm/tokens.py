@@ -21,15 +21,15 @@ def _byte_of_letter() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> tiktoken.Encoding:
-    """The encoder of a tokenizer file, built once per process. Special tokens
-    within a text are ordinary text."""
+    """The encoder of a tokenizer file, built once per process. A special token
+    that is written out in a text gets its own id, as it does from the tokenizer."""
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in content.get("added_tokens", [])}
     letters = _byte_of_letter()
     ranks = {bytes(map(letters.__getitem__, token)): rank for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(tokenizer_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(tokenizer_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(text: str | None, tokenizer_file: str) -> np.ndarray:
-    return encoder(tokenizer_file).encode_to_numpy(text or "", disallowed_special=()).astype(np.uint32, copy=False)
+    return encoder(tokenizer_file).encode_to_numpy(text or "", allowed_special="all").astype(np.uint32, copy=False)
