@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tripstar.llm.neighbours import nearest_neighbours
 from tripstar.llm.packing import best_fit, cut, pack_documents
 from tripstar.llm.queries import default_tokenizer
 from tripstar.llm.tokens import token_ids
-from tripstar.llm.urls import judge_urls
+from tripstar.llm.urls import judge_urls, template_purity
 from tripstar.llm.warc import parse_record, read_records, record_bytes, write_archives
 from tripstar.session import fresh_dir
 
@@ -152,6 +153,53 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(spark.createDataFrame([], "page_id int, url string")).collect() == []
 
 
+def plain_purity(rows: list[tuple], above: float, most: int, rare: float, top: bool = True) -> dict:
+    """Purity of each (path, labelled, blocked, urls) row's template, by plain recursion over the next segment."""
+    labelled, blocked = sum(r[1] for r in rows), sum(r[2] for r in rows)
+    if not 0 < blocked < labelled or len({r[0] for r in rows}) == 1:
+        return {r[4]: above for r in rows}
+    urls = Counter()
+    for path, _, _, n, _ in rows:
+        urls[path[:1]] += n
+    if len(urls) == 1:
+        return plain_purity([(r[0][1:], *r[1:]) for r in rows], above, most, rare, False)
+    many = not top and len([child for child in urls if child]) > most
+    total, branches, out = sum(n for child, n in urls.items() if child), {}, {}
+    for row in rows:
+        child = row[0][:1]
+        branches.setdefault("*" if many and child and urls[child] < rare * total else child, []).append((row[0][1:], *row[1:]))
+    for branch in branches.values():
+        n, bad = sum(r[1] for r in branch), sum(r[2] for r in branch)
+        own = (bad + 5 * above) / (n + 5)
+        own = own if abs(own - above) > 2 * (above * (1 - above) / (n + 5)) ** 0.5 else above
+        out |= plain_purity(branch, own, most, rare, False)
+    return out
+
+
+def test_template_purity_equals_plain_recursion(spark):
+    chance = np.random.default_rng(6)
+    rows = {}
+    for _ in range(400):
+        host, depth = str(chance.choice(["a.x", "b.x"])), int(chance.integers(0, 9))
+        path = tuple("same" if at in (1, 2) else str(chance.choice(list("pqrstuvw"), p=[0.4, 0.3, *[0.05] * 6])) for at in range(depth))
+        labelled = int(chance.integers(0, 4))
+        rows[host, path] = (labelled, int(chance.integers(0, labelled + 1)) if "q" in path else 0, 1 + labelled)
+    table = [(host, list(path), *counts) for (host, path), counts in rows.items()]
+    shapes = spark.createDataFrame(table, "host string, shape array<string>, labelled bigint, blocked bigint, urls bigint")
+    found = {(r["host"], tuple(r["shape"])): r["purity"] for r in template_purity(shapes, max_children=4, rare=0.1).collect()}
+    overall = (sum(r[1] for r in rows.values()) + 1) / (sum(r[0] for r in rows.values()) + 2)
+    expected = plain_purity([((host, *path), *counts, (host, path)) for (host, path), counts in rows.items()], overall, 4, 0.1)
+    assert found == pytest.approx(expected)
+
+
+def test_deep_folders_are_told_apart(spark):
+    urls = [f"http://h.x/a/b/c/d/bad/x{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60)] + [f"http://h.x/a/b/c/d/good/{i}" for i in range(600)]
+    rules = [("block", "h.x", "/a/b/c/d/bad/x"), ("allow", "h.x", "/a/b/c/d/good/")]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://h.x/a/b/c/d/bad/new", "http://h.x/a/b/c/d/new"])), "page_id int, url string")
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules).where("page_id >= 660").collect()}
+    assert found == {660: "block", 661: "allow"}
+
+
 def test_neighbours_against_brute_force(spark):
     chance = np.random.default_rng(4)
     vectors = chance.normal(size=(600, 24))

@@ -2,7 +2,8 @@
 URLs that the rules judge.
 
 Paths of a host that differ only in variable segments (numbers, or the many
-rare children of one folder) share a template. Each template's share of
+rare children of one folder) share a template. Templates form a tree. It grows
+wherever URLs with different labels still lie together. Each template's share of
 blocked URLs is smoothed towards that of the template above it, and a branch
 whose share isn't clearly different is merged with its parent. URLs without a
 rule are blocked if their template is.
@@ -20,7 +21,6 @@ from tripstar.operators.joins import broadcast_if_bounded
 RULES = [
     ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/"),
 ]
-DEPTH = 4
 
 
 def url_host(url: Column) -> Column:
@@ -46,57 +46,51 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def _shape(path: Column) -> Column:
-    """The path's segments with every number replaced by ``#``; what lies
-    below ``DEPTH`` segments counts as one."""
-    segments = F.filter(F.split(F.regexp_replace(path, r"\d+", "#"), "/"), lambda s: s != "")
-    deep = F.when(F.size(segments) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    return F.concat(F.slice(segments, 1, DEPTH), deep)
-
-
-def _generalised(shapes: DataFrame, max_children: int, rare: float) -> DataFrame:
-    """``shapes`` with ``template``: below a folder with more than
-    ``max_children`` children, those with under the ``rare`` share of its URLs
-    become ``*``."""
-    df = shapes.withColumn("template", F.array().cast("array<string>"))
-    for level in range(1, DEPTH + 2):
-        df = df.withColumn("child", F.get("shape", F.lit(level - 1)))
-        children = df.where("child IS NOT NULL").groupBy("host", "template", "child").agg(F.sum("urls").alias("n"))
-        folders = children.groupBy("host", "template").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-        variable = children.join(folders.where(F.col("kinds") > max_children), ["host", "template"]).where(F.col("n") < rare * F.col("total"))
-        df = df.join(variable.select("host", "template", "child", F.lit("*").alias("any")), ["host", "template", "child"], "left")
-        named = F.coalesce("any", "child")
-        df = df.withColumn("template", F.when(named.isNotNull(), F.concat("template", F.array(named))).otherwise(F.col("template")))
-        df = stored(df.drop("child", "any"), "templates")
-    return df
-
-
-def template_purity(shapes: DataFrame, weight: float = 5.0, apart: float = 2.0) -> DataFrame:
-    """``host``, ``template`` and ``purity``, the smoothed share of blocked
-    URLs, for each template of ``shapes``.
-
-    A template counts as ``weight`` URLs of its parent's purity besides its
-    own labelled ones. It keeps its own purity only if that lies over
-    ``apart`` standard errors from the parent's; else the two are merged.
+    """The path's segments with every number replaced by ``#``."""
+    return F.filter(F.split(F.regexp_replace(path, r"\d+", "#"), "/"), lambda s: s != "")
+
+
+def _children(rows: DataFrame, max_children: int, rare: float) -> DataFrame:
+    """``rows`` one segment further down, with ``*`` for those of a folder with
+    more than ``max_children`` children that have under the ``rare`` share of
+    its URLs. The top level is the hosts, which stay apart."""
+    df = rows.withColumn("child", F.get("tail", F.col("common"))).withColumn("tail", F.slice("tail", F.col("common") + 2, F.greatest(F.size("tail"), F.lit(1))))
+    kinds = stored(df.where("size(node) > 0 AND child IS NOT NULL").groupBy("node", "child").agg(F.sum("urls").alias("n")), "children")
+    folders = kinds.groupBy("node").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where(F.col("kinds") > max_children)
+    variable = kinds.join(folders, "node").where(F.col("n") < rare * F.col("total")).select("node", "child", F.lit("*").alias("any"))
+    df = df.join(broadcast_if_bounded(variable), ["node", "child"], "left")
+    return df.withColumn("node", F.concat("node", F.array(F.coalesce("any", "child", F.lit("/"))))).drop("any", "child", "common")
+
+
+def template_purity(shapes: DataFrame, max_children: int = 50, rare: float = 0.01, weight: float = 5.0, apart: float = 2.0) -> DataFrame:
+    """``host``, ``shape`` and ``purity``, the smoothed share of blocked URLs of
+    its template, for every row of ``shapes``.
+
+    A template counts as ``weight`` URLs of its parent's purity besides its own
+    labelled ones. It keeps its own purity only if that lies over ``apart``
+    standard errors from the parent's; else the two are merged. A template is
+    split while it has both blocked and allowed URLs of different shapes.
+    Segments that all of them share are passed in one step, so the number of
+    steps follows from the branchings and not from the length of paths.
     """
-    levels = shapes.select("host", "labelled", "blocked", "template", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level"))
-    nodes = levels.groupBy("host", F.slice("template", 1, F.col("level")).alias("template"), "level")
-    nodes = stored(nodes.agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")), "nodes")
-    overall = nodes.where("level = 0").agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("above"))
-    above = overall.first()["above"]
-    done, upper = None, None
-    for level in range(DEPTH + 2):
-        at = nodes.where(F.col("level") == level)
-        if upper is None:
-            at = at.withColumn("above", F.coalesce(F.lit(above), F.lit(0.5)))
-        else:
-            parents = upper.select("host", F.col("template").alias("parent"), F.col("purity").alias("above"))
-            at = at.withColumn("parent", F.slice("template", 1, level - 1)).join(parents, ["host", "parent"])
-        own = (F.col("blocked") + weight * F.col("above")) / (F.col("labelled") + weight)
-        error = F.sqrt(F.col("above") * (1 - F.col("above")) / (F.col("labelled") + weight))
+    overall = shapes.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("purity")).first()["purity"]
+    rows = shapes.withColumn("tail", F.concat(F.array("host"), "shape")).withColumn("node", F.array().cast("array<string>"))
+    rows, done = stored(rows.withColumn("purity", F.lit(0.5 if overall is None else overall)), "templates"), None
+    while True:
+        seen = rows.groupBy("node").agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("bad"), F.min("tail").alias("low"), F.max("tail").alias("high"))
+        mixed = seen.where("bad > 0 AND bad < all AND low <> high")
+        common = F.array_position(F.zip_with("low", "high", lambda a, b: a.eqNullSafe(b)), False) - 1
+        mixed = stored(mixed.select("node", common.cast("int").alias("common")), "mixed")
+        closed = rows.join(broadcast_if_bounded(mixed), "node", "left_anti").select("host", "shape", "purity")
+        done = closed if done is None else done.unionByName(closed)
+        if mixed.isEmpty():
+            return done
+        rows = stored(_children(rows.join(broadcast_if_bounded(mixed), "node"), max_children, rare), "templates")
+        nodes = rows.groupBy("node").agg(F.sum("labelled").alias("all"), F.sum("blocked").alias("bad"), F.first("purity").alias("above"))
+        own = (F.col("bad") + weight * F.col("above")) / (F.col("all") + weight)
+        error = F.sqrt(F.col("above") * (1 - F.col("above")) / (F.col("all") + weight))
         purity = F.when(F.abs(own - F.col("above")) > apart * error, own).otherwise(F.col("above"))
-        upper = stored(at.select("host", "template", purity.alias("purity")), "purity")
-        done = upper if done is None else done.unionByName(upper)
-    return done
+        rows = stored(rows.drop("purity").join(broadcast_if_bounded(nodes.select("node", purity.alias("purity"))), "node"), "templates")
 
 
 def judge_urls(
@@ -116,8 +110,7 @@ def judge_urls(
     shapes = parts.groupBy("host", "shape").agg(
         F.count("*").alias("urls"), F.count(verdict).alias("labelled"), F.count(F.when(verdict == "block", 1)).alias("blocked")
     )
-    shapes = _generalised(shapes, max_children, rare)
-    learned = stored(shapes.join(template_purity(shapes), ["host", "template"]).select("host", "shape", "purity"), "learned")
+    learned = stored(template_purity(stored(shapes, "shapes"), max_children, rare), "learned")
     judged = parts.join(broadcast_if_bounded(learned), ["host", "shape"])
     learned_verdict = F.when(F.col("purity") >= min_purity, "block").otherwise("allow")
     return judged.select(
