@@ -4,8 +4,9 @@ detection among documents of the same language and source.
 Text statistics are computed row by row with built-in functions. Outliers are
 found with the minimum covariance determinant: per group, the mean and
 covariance are estimated again and again from the share of rows nearest to the
-last estimate, so that the odd rows it looks for cannot distort it. A row is
-rejected when its Mahalanobis distance from that core is too large.
+last estimate, so that the odd rows it looks for cannot distort it. This is done
+from several starts, and the tightest core, that with the smallest determinant,
+counts. A row is rejected when its Mahalanobis distance from it is too large.
 """
 
 from __future__ import annotations
@@ -76,17 +77,22 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return df.drop(text_col, *[c for c in df.columns if c.startswith("_")])
 
 
+def _label(keys: list[str], used: int) -> Column:
+    """The name of a row's group by the first ``used`` keys."""
+    return F.to_json(F.struct(F.lit(used).alias("level"), *[F.col(k) for k in keys[:used]]))
+
+
 def _groups(stats: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """``stats`` with ``_group``: its keys, or fewer of them while a group has
-    under ``min_rows`` rows; null if even all small groups together have."""
+    """``stats`` with ``_group``, the group that judges a row: that of all its
+    keys, or of fewer of them while there are under ``min_rows`` such rows. The
+    last resort is the group of all rows, whatever their number."""
     df = stats.withColumn("_group", F.lit(None).cast("string"))
-    for used in range(len(keys), -1, -1):
-        label = F.to_json(F.struct(F.lit(used).alias("level"), *[F.col(k) for k in keys[:used]]))
-        counts = df.where("_group IS NULL").groupBy(label.alias("_label")).count().where(F.col("count") >= min_rows)
+    for used in range(len(keys), 0, -1):
+        counts = df.groupBy(_label(keys, used).alias("_label")).count().where(F.col("count") >= min_rows)
         large = stored(counts.select("_label", F.lit(True).alias("_large")), "groups")
-        df = df.withColumn("_label", label).join(broadcast_if_bounded(large), "_label", "left")
+        df = df.withColumn("_label", _label(keys, used)).join(broadcast_if_bounded(large), "_label", "left")
         df = df.withColumn("_group", F.coalesce("_group", F.when(F.col("_large"), F.col("_label")))).drop("_label", "_large")
-    return df
+    return df.withColumn("_group", F.coalesce("_group", _label(keys, 0)))
 
 
 def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -102,13 +108,13 @@ def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return df.withColumn("_d2", sum((F.col(f"_z{i}") ** 2 for i in range(1, len(names))), F.col("_z0") ** 2))
 
 
-def _estimate(core: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's core rows."""
+def _estimate(core: DataFrame, of: list[str]) -> DataFrame:
+    """Mean and Cholesky factor of the covariance of the core rows of each group ``of`` columns."""
     floors = [floor for _, floor in FEATURES.values()]
     size = range(len(floors))
     means = [F.avg(f"_x{i}").alias(f"_mean{i}") for i in size]
     spreads = [F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_c{i}{j}") for i in size for j in range(i + 1)]
-    df = core.groupBy("_group").agg(*means, *spreads)
+    df = core.groupBy(of).agg(*means, *spreads)
     for i in size:
         for j in range(i + 1):
             rest = F.col(f"_c{i}{j}")
@@ -124,42 +130,61 @@ def chi_square_quantile(share: float, freedom: int) -> float:
     return freedom * (1 - part + NormalDist().inv_cdf(share) * part**0.5) ** 3
 
 
+def _tightest(estimates: DataFrame) -> DataFrame:
+    """Of each group's starts the estimate with the smallest determinant."""
+    names = [c for c in estimates.columns if c not in ("_group", "_start")]
+    determinant = F.lit(1.0)
+    for i in range(len(FEATURES)):
+        determinant = determinant * F.col(f"_l{i}{i}")
+    best = F.min(F.struct(determinant.alias("determinant"), F.col("_start"), *names)).alias("best")
+    return estimates.groupBy("_group").agg(best).select("_group", *[F.col(f"best.{name}").alias(name) for name in names])
+
+
 def outliers(
     stats: DataFrame, keys: list[str], min_rows: int = 200, core: float = 0.75, steps: int = 4, reject_share: float = 1e-9
 ) -> DataFrame:
     """``stats`` with ``distance``, in robust standard deviations, and
     ``outlier``.
 
-    The first estimate takes the rows nearest to the group's medians; each of
-    the ``steps`` that follow takes the ``core`` share nearest to the estimate
-    before. Only sums and quantile sketches of a group are ever gathered, so a
-    group of any size is spread over all tasks. ``reject_share`` is the share
-    of rows that would be rejected if the core's normal distribution held for
-    all. Groups with under ``min_rows`` rows are judged together with other
-    small ones; if all of these are still too few, none is an outlier.
+    There are three starts: the group's medians, all its rows, and about one
+    row in eight. Each of the ``steps`` that follow takes the ``core`` share
+    nearest to the estimate before. Only sums and quantile sketches of a group
+    are ever gathered, so a group of any size is spread over all tasks.
+    ``reject_share`` is the share of rows that would be rejected if the core's
+    normal distribution held for all. Rows of a group with under ``min_rows``
+    rows are judged by all rows that share fewer of its keys, in the end by the
+    whole table.
     """
+    size = range(len(FEATURES))
     rows = _groups(stats, keys, min_rows).withColumns({f"_x{i}": F.expr(sql) for i, (sql, _) in enumerate(FEATURES.values())})
     rows = stored(rows, "statistics")
-    size, known = range(len(FEATURES)), rows.where("_group IS NOT NULL").select("_group", *[f"_x{i}" for i in range(len(FEATURES))])
-    medians = known.groupBy("_group").agg(*[F.percentile_approx(f"_x{i}", 0.5, F.lit(1000)).alias(f"_mean{i}") for i in size])
-    start = medians.withColumns({
+    judges = stored(rows.select("_group").distinct(), "judges")
+    labels = F.array(*[_label(keys, used) for used in range(len(keys) + 1)])
+    members = rows.select(F.explode(labels).alias("_group"), *[f"_x{i}" for i in size]).join(broadcast_if_bounded(judges), "_group")
+    members = stored(members, "members")
+
+    medians = members.groupBy("_group").agg(*[F.percentile_approx(f"_x{i}", 0.5, F.lit(1000)).alias(f"_mean{i}") for i in size])
+    first = medians.withColumns({
         f"_l{i}{j}": F.lit(floor if i == j else 0.0) for i, (_, floor) in enumerate(FEATURES.values()) for j in range(i + 1)
     })
-    estimates = stored(start, "estimates")
+    some = members.where(F.pmod(F.xxhash64(*[f"_x{i}" for i in size]), F.lit(8)) == 0)
+    starts = [first, _estimate(members, ["_group"]), _estimate(some, ["_group"])]
+    starts = [start.withColumn("_start", F.lit(number)) for number, start in enumerate(starts)]
+    estimates = stored(starts[0].unionByName(starts[1]).unionByName(starts[2]), "estimates")
+    of = ["_group", "_start"]
     for _ in range(steps):
-        near = _distance(known, estimates).select(*known.columns, "_d2")
-        limits = stored(near.groupBy("_group").agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_limit")), "limits")
-        estimates = stored(_estimate(near.join(broadcast_if_bounded(limits), "_group").where("_d2 <= _limit")), "estimates")
+        near = _distance(members, estimates).select(*members.columns, "_start", "_d2")
+        limits = stored(near.groupBy(of).agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_limit")), "limits")
+        estimates = stored(_estimate(near.join(broadcast_if_bounded(limits), of).where("_d2 <= _limit"), of), "estimates")
+    estimates = stored(_tightest(estimates), "estimates")
     # The core's spread is smaller than that of all rows: bring its share of rows to where a normal distribution has it.
-    near = _distance(known, estimates)
+    near = _distance(members, estimates)
     scale = near.groupBy("_group").agg(F.percentile_approx("_d2", core, F.lit(1000)).alias("_at"))
     scale = scale.select("_group", F.greatest(F.col("_at") / chi_square_quantile(core, len(FEATURES)), F.lit(1.0)).alias("_scale"))
-    judged = _distance(rows.where("_group IS NOT NULL"), stored(estimates.join(scale, "_group"), "estimates"))
+    judged = _distance(rows, stored(estimates.join(scale, "_group"), "estimates"))
     judged = judged.withColumn("distance", F.sqrt(F.col("_d2") / F.col("_scale")))
-    judged = judged.unionByName(rows.where("_group IS NULL"), allowMissingColumns=True)
     limit = chi_square_quantile(1 - reject_share, len(FEATURES)) ** 0.5
-    judged = judged.withColumn("outlier", F.coalesce(F.col("distance") > limit, F.lit(False)))
-    return judged.select(*stats.columns, "distance", "outlier")
+    return judged.withColumn("outlier", F.col("distance") > limit).select(*stats.columns, "distance", "outlier")
 
 
 def judge_quality(
