@@ -240,6 +240,19 @@ def test_pipeline_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() == 61
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    texts = [prose(i, 60 + i % 40) for i in range(30)]
+    extra = {"tokens": "'t'", "_key": "1", "_row": "2", "key": "3", "row": "4", "rest": "5", "pass": "'p'", "position": "6", "bag": "map('a', doc_id)"}
+    docs = documents(spark, texts + [texts[0]]).selectExpr("*", *[f"{value} AS `{name}`" for name, value in extra.items()])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.schema.names == docs.schema.names
+        rows = {r["doc_id"]: r for r in out.collect()}
+        assert set(range(30)) <= set(rows)
+        for i, row in rows.items():
+            assert [row[name] for name in extra] == ["t", 1, 2, 3, 4, 5, "p", 6, {"a": i}]
+
+
 def test_near_duplicates_with_shared_ids(spark):
     # Made-up rows: id 1 names two different texts, and one of them has a copy under id 0.
     a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
