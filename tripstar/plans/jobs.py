@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.operators import dimensions, fact, layout, profiling, quality
 from tripstar.operators.fact import Period
-from tripstar.plans import growing, reports, warehouse
+from tripstar.plans import growing, reports, summaries, versions, warehouse
 from tripstar.schemas import (
     FACT_REQUIRED_COLUMNS,
     LOCATION_WIDTHS,
@@ -393,6 +393,19 @@ def trip_duration_stats(spark: SparkSession, data_dir: str, period: Period = DEF
     return reports.trip_duration_stats(classified.where(classified.reject_reason.isNull()))
 
 
+def timed_trips(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Fact rows with the full pickup and drop-off times of their trips."""
+    return fact.rides_fact(trip_records(spark, data_dir), period=period, carry=("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+
+
+def route_duration_stats(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.route_duration_stats(timed_trips(spark, data_dir, period))
+
+
+def next_pickup_wait(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    return reports.next_pickup_wait(timed_trips(spark, data_dir, period))
+
+
 def tip_rate_by_payment_type(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     raw = trip_records(spark, data_dir)
     return reports.tip_rate_by_payment_type(
@@ -466,6 +479,23 @@ def _new_database(spark: SparkSession, name: str) -> tuple[SparkSession, str, st
     return spark, fresh_name(name), f"{fresh_dir(spark, name)}/warehouse"
 
 
+def fact_as_of_load(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, withdrawn: str = "_resent.csv") -> DataFrame:
+    """A version of the fact table per landing date, one more without the
+    correction files, and from these the daily trips and totals of every version."""
+    star = versions.open_versions(*_new_database(spark, "versions"))
+    versions.load_landings(trip_records(spark, data_dir), period, star)
+    versions.withdraw_files(spark, star, f"without {withdrawn}", withdrawn)
+    return versions.daily_totals_by_version(spark, star)
+
+
+def route_sketches(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Trips, distinct routes and typical fares of every range of the period's
+    dates, from one stored sketch a day."""
+    star = summaries.open_summaries(*_new_database(spark, "sketches"))
+    summaries.sketch_days(rides_fact(spark, data_dir, period), star)
+    return summaries.range_sketches(spark, star, period.start.date(), period.end.date())
+
+
 MONTHS = ((2024, 2), (2024, 3), (2024, 4))
 
 

@@ -296,6 +296,61 @@ def trip_duration_stats(kept_raw: DataFrame) -> DataFrame:
     return sort_small(per, "hour")
 
 
+def _micros(column: str) -> Column:
+    """A timestamp without zone as microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal(dt.datetime(1970, 1, 1)), F.col(column))
+
+
+def route_duration_stats(trips: DataFrame) -> DataFrame:
+    """Trips and exact median metered minutes per zone pair and pickup hour of
+    day. ``trips`` are fact rows with their full times; those that end before
+    they begin have no duration and are left out.
+
+    The median works on counts of equal durations, so it needs memory for a
+    route's distinct durations only.
+    """
+    forward = trips.where(F.col("tpep_dropoff_datetime") >= F.col("tpep_pickup_datetime"))
+    micros = _micros("tpep_dropoff_datetime") - _micros("tpep_pickup_datetime")
+    return forward.groupBy("pickup_location_id", "dropoff_location_id", F.hour("tpep_pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("ride_cnt"), (F.percentile(micros, F.lit(0.5)) / 60_000_000).alias("median_minutes")
+    )
+
+
+def next_pickup_wait(trips: DataFrame, minutes: int = 60) -> DataFrame:
+    """How long after a drop-off the next pickup in its zone follows, per zone
+    and hour of the drop-off: drop-offs, those that no later pickup follows, and
+    the exact median wait of the others in minutes.
+
+    ``trips`` are fact rows with their full times; those that end before they
+    begin are left out. Pickups and drop-offs are first counted per zone and
+    moment. A zone's moments are then searched in stretches of ``minutes``
+    minutes, so that a busy zone is spread over many tasks. Only a stretch's
+    first pickup is passed on to those before it.
+    """
+    forward = trips.where(F.col("tpep_dropoff_datetime") >= F.col("tpep_pickup_datetime"))
+    ends = F.array(
+        F.struct(F.col("pickup_location_id").alias("location_id"), _micros("tpep_pickup_datetime").alias("at"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
+        F.struct(F.col("dropoff_location_id").alias("location_id"), _micros("tpep_dropoff_datetime").alias("at"), F.lit(0).alias("begun"), F.lit(1).alias("ended")),
+    )
+    moments = forward.select(F.inline(ends)).groupBy("location_id", "at").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+    pickup = F.when(F.col("begun") > 0, F.col("at"))
+    stretch = F.floor(F.col("at") / F.lit(minutes * 60_000_000)).alias("stretch")
+    moments = moments.select("location_id", stretch, "at", "ended", pickup.alias("pickup"))
+    later = Window.partitionBy("location_id", "stretch").orderBy("at").rangeBetween(1, Window.unboundedFollowing)
+    within = moments.withColumn("next_pickup", F.min("pickup").over(later)).where("ended > 0")
+
+    following = Window.partitionBy("location_id").orderBy("stretch").rowsBetween(1, Window.unboundedFollowing)
+    firsts = moments.groupBy("location_id", "stretch").agg(F.min("pickup").alias("first_pickup"))
+    firsts = firsts.select("location_id", "stretch", F.min("first_pickup").over(following).alias("first_after"))
+    wait = F.coalesce("next_pickup", "first_after") - F.col("at")
+    hour = F.floor(F.col("at") / 3_600_000_000) % 24
+    waits = within.join(firsts, ["location_id", "stretch"]).select("location_id", hour.cast("int").alias("hour"), "ended", wait.alias("wait"))
+    return waits.groupBy("location_id", "hour").agg(
+        F.sum("ended").alias("dropoff_cnt"), F.coalesce(F.sum(F.when(F.col("wait").isNull(), F.col("ended"))), F.lit(0)).alias("no_pickup_cnt"),
+        (F.percentile("wait", F.lit(0.5), F.col("ended")) / 60_000_000).alias("median_wait_minutes"),
+    )
+
+
 def tip_rate_by_payment_type(fact: DataFrame, payment_dim: DataFrame) -> DataFrame:
     """Per labelled payment type, over trips with a positive fare: trips and
     summed tips as a percentage of summed fares (cash tips are not
