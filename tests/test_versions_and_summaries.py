@@ -1,5 +1,5 @@
-"""Versions of the fact table, the stored summary, day sketches and the reports
-on times, against plain Python versions over the collected trips."""
+"""Versions of the fact table, the stored summary, day sketches, recovered trips,
+fare quotes and the reports on times, against plain Python versions over the collected trips."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ import pytest
 from compare import same_multiset
 from pyspark.sql import functions as F
 
-from tripstar.plans import jobs, summaries, versions
+from tripstar.operators import layout
+from tripstar.operators.fact import Period
+from tripstar.plans import jobs, quarantine, summaries, versions
 from tripstar.session import fresh_dir, fresh_name
 from tripstar.sources.tables import trip_records
 
@@ -161,3 +163,52 @@ def test_a_new_day_leaves_other_sketches(spark, odd_dir):
     summaries.sketch_days(fact.where("pickup_datetime_id BETWEEN 2024030300 AND 2024030323"), star)
     assert files < set(spark.table(star.table("day_sketches")).inputFiles())
     assert summaries.range_sketches(spark, star, dt.date(2024, 3, 1), dt.date(2024, 3, 3)).count() == 6
+
+
+def test_recovered_trips(spark, odd_dir, monkeypatch):
+    raw, longer = trip_records(spark, odd_dir), Period(jobs.DEFAULT_PERIOD.start, dt.datetime(2024, 4, 30, 23))
+    star = quarantine.open_quarantine(spark, fresh_name("recovery"), fresh_dir(spark, "recovery"))
+    for _ in range(2):
+        quarantine.load_or_quarantine(raw, jobs.DEFAULT_PERIOD, star)
+    rejected = rows(jobs.quarantine_rejected_trips(spark, odd_dir))
+    assert same_multiset(rows(quarantine.quarantined(spark, star)), rejected)[0]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(quarantine, "_finish", stop)  # rows are stored, the note is missing
+        quarantine.recover_trips(spark, longer, star)
+    assert same_multiset(rows(quarantine.quarantined(spark, star)), rejected)[0]
+    expected = rows(jobs.rides_fact(spark, odd_dir, longer))
+    for _ in range(2):
+        assert same_multiset(rows(quarantine.recover_trips(spark, longer, star)), expected)[0]
+    assert same_multiset(rows(quarantine.quarantined(spark, star)), rows(jobs.quarantine_rejected_trips(spark, odd_dir, longer)))[0]
+    assert raw.count() == len(expected) + spark.table(star.table("quarantined_trips")).count()
+    assert same_multiset(rows(jobs.recover_quarantined_trips(spark, odd_dir)), expected)[0]
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "sf_small"])
+def test_quotes_beat_the_median_per_mile(spark, request, which):
+    folder = request.getfixturevalue(which)
+    paid = [t for t in jobs.rides_fact(spark, folder).collect() if t.fare_amount > 0]
+    before, after = [t for t in paid if _date(t).day < 24], [t for t in paid if 24 <= _date(t).day < 31]
+    by_mile = defaultdict(list)
+    for t in before:
+        by_mile[t.rate_code_id, int(t.trip_distance // 1)].append(t.fare_amount)
+    usual, anywhere = {key: median(fares) for key, fares in by_mile.items()}, median(t.fare_amount for t in before)
+    plain = sum(abs(usual.get((t.rate_code_id, int(t.trip_distance // 1)), anywhere) - t.fare_amount) for t in after)
+    found = jobs.upfront_fare_quotes(spark, folder).collect()
+    kept = ("pickup_datetime_id", "pickup_location_id", "dropoff_location_id", "rate_code_id", "trip_distance", "fare_amount")
+    assert Counter(tuple(r)[:6] for r in found) == Counter(tuple(t[name] for name in kept) for t in after)
+    assert min(r.quoted_fare for r in found) >= 0
+    assert sum(abs(r.quoted_fare - r.fare_amount) for r in found) <= 1.0 * plain + 1e-6
+
+
+def test_column_sizes_in_any_storage(spark, odd_dir, scratch):
+    """A path that only Spark's own file layer can open."""
+    jobs.rides_fact(spark, odd_dir).write.parquet(f"{scratch}/fact")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.sizes.link./in", f"file://{scratch}")
+    found = {r.column_name: r.bytes for r in layout.column_sizes(spark, "viewfs://sizes/in/fact").collect()}
+    assert set(found) == set(jobs.fact.FACT_COLUMNS) and min(found.values()) > 0

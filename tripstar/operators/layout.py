@@ -85,51 +85,45 @@ _FOOTER_SCHEMA = T.StructType(
 )
 
 
-def _footer_sizes(batches):
+def _chunk_sizes(batches):
     """Per column chunk of each Parquet file: column, stored and encoded bytes."""
     import pandas as pd
-    import pyarrow.fs as pafs
+    import pyarrow as pa
     import pyarrow.parquet as pq
 
     for batch in batches:
         rows = []
-        for uri in batch["path"]:
-            fs, local = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            with fs.open_input_file(local) as handle:
-                meta = pq.ParquetFile(handle).metadata
-            for g in range(meta.num_row_groups):
-                group = meta.row_group(g)
-                for c in range(group.num_columns):
-                    chunk = group.column(c)
+        for content in batch["content"]:
+            meta = pq.ParquetFile(pa.BufferReader(content)).metadata
+            for group in map(meta.row_group, range(meta.num_row_groups)):
+                for chunk in map(group.column, range(group.num_columns)):
                     rows.append((chunk.path_in_schema, chunk.total_compressed_size, chunk.total_uncompressed_size))
         yield pd.DataFrame(rows, columns=["column_name", "compressed", "uncompressed"])
 
 
 def column_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """Stored and encoded bytes per column of a Parquet folder, read from the
-    file footers by the tasks (file contents are never loaded)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path")
-    )
-    chunks = files.mapInPandas(_footer_sizes, _FOOTER_SCHEMA)
+    """Stored and encoded bytes per column of a Parquet folder.
+
+    Spark hands the files to the tasks, so they can lie in any storage that it
+    can read. A task holds one file at a time; only its footer is decoded.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path)
+    chunks = files.select("content").mapInPandas(_chunk_sizes, _FOOTER_SCHEMA)
     return chunks.groupBy("column_name").agg(
         F.sum("compressed").alias("bytes"), F.sum("uncompressed").alias("encoded_bytes")
     )
 
 
 def compression_report(
-    df: DataFrame, root: str, codecs: tuple[str, ...] = DEFAULT_CODECS, fraction: float = 1.0, seed: int = 17
+    df: DataFrame, root: str, codecs: tuple[str, ...] = DEFAULT_CODECS, fraction: float = 1.0, seed: int = 17, file_rows: int = 1_000_000
 ) -> DataFrame:
     """How far each column shrinks under each codec: one write per codec,
     then (column_name, codec, bytes, reduction_pct), the reduction being
     relative to the column's encoded size before compression.
 
     With ``fraction`` below 1 the measurement runs on a random sample of
-    the rows, which is enough to choose codecs for a very large table.
+    the rows, which is enough to choose codecs for a very large table. Files
+    hold at most ``file_rows`` rows, as each is read back whole.
     """
     spark = df.sparkSession
     if fraction < 1.0:
@@ -137,7 +131,7 @@ def compression_report(
     parts = []
     for codec in codecs:
         path = f"{root}/{codec}"
-        df.write.mode("overwrite").option("compression", codec).parquet(path)
+        df.write.mode("overwrite").option("compression", codec).option("maxRecordsPerFile", file_rows).parquet(path)
         parts.append(column_sizes(spark, path).withColumn("codec", F.lit(codec)))
     sizes = parts[0]
     for p in parts[1:]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.operators import dimensions, fact, layout, profiling, quality
 from tripstar.operators.fact import Period
-from tripstar.plans import growing, reports, summaries, versions, warehouse
+from tripstar.plans import growing, quarantine, reports, summaries, versions, warehouse
 from tripstar.schemas import (
     FACT_REQUIRED_COLUMNS,
     LOCATION_WIDTHS,
@@ -488,6 +488,22 @@ def fact_as_of_load(spark: SparkSession, data_dir: str, period: Period = DEFAULT
     return versions.daily_totals_by_version(spark, star)
 
 
+def recover_quarantined_trips(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, last_hour: dt.datetime = dt.datetime(2024, 4, 30, 23)
+) -> DataFrame:
+    """Load the month and keep what it rejects, then extend the calendar to
+    ``last_hour`` and load the trips that now fit."""
+    star = quarantine.open_quarantine(*_new_database(spark, "recovery"))
+    quarantine.load_or_quarantine(trip_records(spark, data_dir), period, star)
+    return quarantine.recover_trips(spark, Period(period.start, last_hour), star)
+
+
+def upfront_fare_quotes(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD, days: int = 7) -> DataFrame:
+    """Quotes for the period's last ``days`` whole days, learned from those before."""
+    end = period.end.date()
+    return reports.upfront_fare_quotes(rides_fact(spark, data_dir, period), end - dt.timedelta(days=days), end)
+
+
 def route_sketches(spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trips, distinct routes and typical fares of every range of the period's
     dates, from one stored sketch a day."""

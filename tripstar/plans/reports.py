@@ -351,6 +351,32 @@ def next_pickup_wait(trips: DataFrame, minutes: int = 60) -> DataFrame:
     )
 
 
+def upfront_fare_quotes(fact: DataFrame, learn_until: dt.date, quote_until: dt.date, min_trips: int = 50, parts_per_mile: int = 4) -> DataFrame:
+    """A fare for each paid trip picked up from ``learn_until`` to before
+    ``quote_until``, learned from the paid trips before them.
+
+    The quote is the exact median fare of earlier trips with the same rate code
+    and nearly the same distance, to a quarter of a mile. With fewer than
+    ``min_trips`` of these it is that of the whole mile, and without any that of
+    all trips. The medians work on counts of equal fares.
+    """
+    paid = fact.where(F.col("fare_amount") > 0).withColumn("_date", key_date("pickup_datetime_id"))
+    distance = F.col("trip_distance").cast("double")
+    paid = paid.withColumn("_mile", F.floor(distance)).withColumn("_part", F.floor(distance * parts_per_mile))
+    cents = F.round(F.col("fare_amount").cast("double") * 100).cast("bigint")
+    median = (F.percentile(cents, F.lit(0.5)) / 100).alias("_fare")
+    before = paid.where(F.col("_date") < F.lit(learn_until))
+    near = before.groupBy("rate_code_id", "_part").agg(median.alias("_near"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_trips).drop("_n")
+    mile = before.groupBy("rate_code_id", "_mile").agg(median.alias("_whole"))
+    anywhere = before.agg(median).first()["_fare"]
+    trips = paid.where((F.col("_date") >= F.lit(learn_until)) & (F.col("_date") < F.lit(quote_until)))
+    quoted = trips.join(broadcast_if_bounded(near), ["rate_code_id", "_part"], "left").join(broadcast_if_bounded(mile), ["rate_code_id", "_mile"], "left")
+    return quoted.select(
+        "pickup_datetime_id", "pickup_location_id", "dropoff_location_id", "rate_code_id", "trip_distance", "fare_amount",
+        F.coalesce("_near", "_whole", F.lit(anywhere or 0.0)).alias("quoted_fare"),
+    )
+
+
 def tip_rate_by_payment_type(fact: DataFrame, payment_dim: DataFrame) -> DataFrame:
     """Per labelled payment type, over trips with a positive fare: trips and
     summed tips as a percentage of summed fares (cash tips are not
