@@ -207,7 +207,7 @@ def test_neighbours_against_brute_force(spark):
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     rows += [(600, None, 0), (601, [0.0] * 24, 0), (602, [float("nan")] * 24, 0), (603, [None] * 24, 0), (604, [1.0], 0)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, rank int")
-    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), part_rows=64).collect()
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), part_rows=64, part_queries=3).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     hits = 0
     for query in range(0, 600, 50):

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.tables import stored
@@ -97,7 +97,7 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest_neighbours(
-    df: DataFrame, queries: DataFrame, k: int = 5, tables: int = 12, probes: int = 12, part_rows: int = 20_000, seed: int = 7,
+    df: DataFrame, queries: DataFrame, k: int = 5, tables: int = 12, probes: int = 12, part_rows: int = 20_000, part_queries: int = 5_000, seed: int = 7,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of the
@@ -105,8 +105,8 @@ def nearest_neighbours(
 
     Rows that can't be compared take no part (see ``usable_vectors``), nor do
     vectors whose length isn't the commonest. A bucket is searched in parts of
-    about ``part_rows`` rows, so a direction that many vectors share is spread
-    over tasks. A query whose buckets hold fewer than ``k`` rows is compared
+    about ``part_rows`` rows and ``part_queries`` queries, so a direction that
+    many vectors share is spread over tasks. A query whose buckets hold fewer than ``k`` rows is compared
     with all rows, part by part. An empty table gives an empty result.
     """
     rows, asked = usable_vectors(df, id_col, vector_col), usable_vectors(queries, id_col, vector_col)
@@ -125,28 +125,35 @@ def nearest_neighbours(
 
         return vectors.where(F.size("vector") == width).mapInArrow(add_buckets, "id bigint, vector array<double>, buckets array<int>")
 
+    def parts_of(hashes: DataFrame, most: int) -> tuple[Column, int]:
+        """For a bucket the number of parts with about ``most`` of its vectors, and the number of vectors in all.
+        There are as many counts as tables have buckets, whatever the number of vectors."""
+        sizes = {row["bucket"]: row["count"] for row in hashes.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect()}
+        return F.get(F.array(*[F.lit(-(-sizes.get(bucket, 0) // most)) for bucket in range(tables * buckets)]), F.col("bucket")), sum(sizes.values())
+
     index = stored(hashed(rows, 1), "index")
-    sizes = {row["bucket"]: row["count"] for row in index.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect()}
     asked = stored(hashed(asked, probes), "queries")
-    parts_of = F.array(*[F.lit(-(-sizes.get(bucket, 0) // part_rows)) for bucket in range(tables * buckets)])
+    (row_parts, row_total), (query_parts, _) = parts_of(index, part_rows), parts_of(asked, part_queries)
 
-    def laid_out(entries: DataFrame, seekers: DataFrame, parts: F.Column) -> DataFrame:
-        """Entries dealt over their bucket's parts, and seekers copied to each."""
-        dealt = entries.withColumn("at", F.pmod(F.xxhash64("id"), parts).cast("int"))
-        copied = seekers.where(parts > 0).withColumn("at", F.explode(F.sequence(F.lit(0), parts - 1)))
-        both = dealt.withColumn("is_query", F.lit(False)).unionByName(copied.withColumn("is_query", F.lit(True)))
-        return both.select(F.struct("bucket", "at").alias("part"), "is_query", "id", "vector")
+    def laid_out(entries: DataFrame, seekers: DataFrame, across: Column, down: Column) -> DataFrame:
+        """Rows dealt over a bucket's parts across, queries over those down; each is copied to the parts that it has to meet."""
+        sides = []
+        for df, own, other, names in ((entries, across, down, ("across", "down")), (seekers, down, across, ("down", "across"))):
+            met = df.where((across > 0) & (down > 0)).withColumn(names[0], F.pmod(F.xxhash64("id"), own).cast("int"))
+            sides.append(met.withColumn(names[1], F.explode(F.sequence(F.lit(0), other - 1))).withColumn("is_query", F.lit(df is seekers)))
+        both = sides[0].unionByName(sides[1])
+        return both.select(F.struct("bucket", "across", "down").alias("part"), "is_query", "id", "vector")
 
     def by_bucket(vectors: DataFrame) -> DataFrame:
         return vectors.select("id", "vector", F.explode("buckets").alias("bucket"))
 
-    found = _search(laid_out(by_bucket(index), by_bucket(asked), F.get(parts_of, F.col("bucket"))), width, k)
+    found = _search(laid_out(by_bucket(index), by_bucket(asked), row_parts, query_parts), width, k)
     found = stored(found.distinct(), "neighbours")
     enough = found.groupBy("query_id").count().where(F.col("count") >= k)
     short = stored(asked.join(enough, asked["id"] == enough["query_id"], "left_anti"), "short")
     if not short.isEmpty():
-        whole = F.lit(max(1, -(-sum(sizes.values()) // tables // part_rows)))
-        everywhere = laid_out(index.select("id", "vector", F.lit(0).alias("bucket")), short.select("id", "vector", F.lit(0).alias("bucket")), whole)
+        across, down = F.lit(max(1, -(-row_total // tables // part_rows))), F.lit(max(1, -(-short.count() // part_queries)))
+        everywhere = laid_out(index.select("id", "vector", F.lit(0).alias("bucket")), short.select("id", "vector", F.lit(0).alias("bucket")), across, down)
         found = found.unionByName(_search(everywhere, width, k)).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
