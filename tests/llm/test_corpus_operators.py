@@ -20,7 +20,7 @@ from tripstar.llm.packing import best_fit, cut, pack_documents
 from tripstar.llm.queries import default_tokenizer
 from tripstar.llm.tokens import token_ids
 from tripstar.llm.urls import judge_urls, template_purity
-from tripstar.llm.warc import parse_record, read_records, record_bytes, write_archives
+from tripstar.llm.warc import parse_record, read_records, record_bytes, store_uri, write_archives
 from tripstar.session import fresh_dir
 
 
@@ -137,7 +137,15 @@ def test_archive_round_trip(spark):
         assert (found[i]["record_type"], found[i]["refers_to"]) == (("revisit", 7) if revisit else ("response", None))
     assert [r["page_id"] for r in read_records(index.where("page_id = 6"), folder).collect()] == [6]
     assert read_records(index.where("false"), folder).collect() == []
-    assert parse_record(record_bytes(None, None, b"", "00" * 20, None, "now"))["page_id"] is None
+    assert parse_record(record_bytes(None, None, b"", hashlib.sha1(b"").hexdigest(), None, "now"))["page_id"] is None
+
+
+def test_damaged_payloads_are_refused():
+    record = record_bytes(1, "http://h/1", b"whole page", hashlib.sha1(b"whole page").hexdigest(), None, "now")
+    assert parse_record(record)["payload"] == b"whole page"
+    with pytest.raises(ValueError, match="SHA-1"):
+        parse_record(record.replace(b"whole page", b"Whole page"))
+    assert [store_uri(f) for f in ("s3a://b/x", "wasbs://c@a/x", "/x", "file:///x")] == ["s3://b/x", "abfss://c@a/x", "/x", "file:///x"]
 
 
 def test_url_rules_and_templates(spark):

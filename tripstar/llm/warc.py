@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,16 @@ RECORD_ID = "urn:page:"
 MAX_FILE_BYTES = 1 << 30
 
 
+# Schemes of Spark's file layer, and those of the same storage here.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def store_uri(folder: str) -> str:
+    """The folder's address for tasks that write and read byte ranges."""
+    scheme, mark, rest = folder.partition("://")
+    return SCHEMES.get(scheme, scheme) + mark + rest
+
+
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP headers, with the length and
     digest of its payload, but not the payload."""
@@ -45,7 +56,8 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of ``RECORD`` from one uncompressed WARC record."""
+    """The fields of ``RECORD`` from one uncompressed WARC record. A payload must
+    have the length and digest that its headers give."""
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
@@ -56,11 +68,15 @@ def parse_record(record: bytes) -> dict:
         value = fields.get(name, "").strip("<>").removeprefix(RECORD_ID)
         return int(value) if value else None
 
-    response = fields["WARC-Type"] == "response"
+    response, length = fields["WARC-Type"] == "response", int(http_fields["Content-Length"])
+    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+    if response:
+        found = len(payload), hashlib.sha1(payload).hexdigest()
+        if found != (length, digest):
+            raise ValueError(f"payload of {fields['WARC-Record-ID']} has {found[0]} bytes and SHA-1 {found[1]}, not {length} and {digest}")
     return {
         "page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To"),
-        "payload_bytes": int(http_fields["Content-Length"]), "payload": payload if response else None,
-        "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+        "payload_bytes": length, "payload": payload if response else None, "payload_digest": digest,
     }
 
 
@@ -72,7 +88,7 @@ def write_archives(
     Of rows with equal payloads of at least ``min_revisit_bytes`` bytes, that
     with the largest id is written in full and the others as revisits of it. A
     null page is empty. A task that runs again writes new files, and the index
-    names only files of tasks that finished.
+    names only files of tasks that finished. Repeated rows are each written.
     """
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
@@ -83,7 +99,7 @@ def write_archives(
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(store_uri(folder))
         store.create_dir(base, recursive=True)
         out, name, offset = None, None, 0
         try:
@@ -139,7 +155,7 @@ def read_records(index: DataFrame, folder: str, max_gap: int = 1 << 16, max_read
     total = index.agg(F.sum("length")).first()[0] or 0
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(store_uri(folder))
         for batch in batches:
             entries = list(zip(*[column.to_pylist() for column in batch.columns]))
             for run in _joined_ranges(entries, max_gap, max_read):
