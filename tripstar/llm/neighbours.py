@@ -113,6 +113,7 @@ def nearest_neighbours(
     common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width = common["width"] if common else 1
     buckets = 2 << max(1, width - 1).bit_length()
+    probes = min(probes, buckets // 2)  # a narrow vector has fewer axes
 
     def hashed(vectors: DataFrame, probes: int) -> DataFrame:
         def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
