@@ -87,7 +87,7 @@ def word_values(text: str, table: np.ndarray) -> np.ndarray:
     return sums[used] / np.sqrt(squares[used]).reshape(-1, *[1] * (sums.ndim - 1))
 
 
-def support_vector_machine(rows: np.ndarray, toxic: np.ndarray, cost: float = 5.0) -> np.ndarray:
+def support_vector_machine(rows: np.ndarray, toxic: np.ndarray, cost: float = 3.0) -> np.ndarray:
     """Weights and, last, the offset that minimise the squared hinge loss, both
     classes counting alike. Newton steps end when the support vectors stay."""
     rows = np.column_stack((rows, np.ones(len(rows))))
@@ -202,7 +202,7 @@ def _value_of(docs: DataFrame, text: Column, table: np.ndarray) -> Column:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 5_000, max_sentences: int = 10_000, landmarks: int = 400, seed: int = 5,
+    docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max_sentences: int = 10_000, landmarks: int = 400, seed: int = 5,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> ToxicityModel:
     """A model learned from the texts of ``docs`` that ``labels`` marks 1 or 0.
