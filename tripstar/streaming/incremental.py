@@ -82,7 +82,8 @@ def landing_stream(
     return reader.format(fmt).load(landing)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process the files that are there, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -109,7 +110,7 @@ def incremental_fact_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         write_batch(rides_fact(batch, calendar=calendar(spark), period=period), target, batch_id)
 
-    _run(landing_stream(spark, landing, schema, fmt).writeStream.foreachBatch(load), checkpoint)
+    run_available(landing_stream(spark, landing, schema, fmt).writeStream.foreachBatch(load), checkpoint)
     return read_target(spark, target, FACT_SCHEMA)
 
 
@@ -137,7 +138,7 @@ def incremental_csv_ingest(
         finally:
             typed.unpersist()
 
-    _run(landed_lines_stream(spark, landing).writeStream.foreachBatch(ingest), checkpoint)
+    run_available(landed_lines_stream(spark, landing).writeStream.foreachBatch(ingest), checkpoint)
     return read_target(spark, raw_target, PARSED_TRIP_SCHEMA)
 
 
@@ -175,7 +176,7 @@ def hourly_rides_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
     current = spark.read.schema(HOURLY_SCHEMA).parquet(result)
     return sort_small(current, F.desc("ride_cnt"), F.asc("hour"))
 
