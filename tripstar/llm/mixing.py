@@ -96,13 +96,15 @@ def _realise(whole: DataFrame, words: Column, plan: DataFrame, counted: DataFram
     reached = blocks.withColumn("_slot", F.floor(F.col("_at") * 1024)).join(slots.select("_source", "_slot", "_before", "_all"), ["_source", "_slot"])
     start = F.col("_before") + F.sum("tokens").over(within) - F.col("tokens")
     taken = reached.withColumn("_start", start).where(F.col("_start") + F.col("tokens") / 2 <= (F.col("_passes") - F.col("_last")) * F.col("_all"))
-    taken = stored(taken.select("_source", "_block", F.lit(1).alias("_more")), "taken")
+    # They are the first in that order, so the place of the last one tells them all from the rest.
+    ends = taken.groupBy("_source").agg(F.max(F.struct("_at", "_block")).alias("_end"))
+    plan = stored(plan.join(ends, "_source", "left"), "passes")
 
     planned = whole.join(broadcast_if_bounded(plan), "_source").withColumn("_block", block)
-    planned = planned.join(broadcast_if_bounded(taken), ["_source", "_block"], "left")
-    readings = F.sequence(F.lit(0), last + F.coalesce("_more", F.lit(0)) - 1)
+    place = F.struct(_order("_source", "_block", last, F.lit(seed)).alias("_at"), "_block")
+    readings = F.sequence(F.lit(0), last + F.coalesce((place <= F.col("_end")).cast("int"), F.lit(0)) - 1)
     rows = planned.withColumn("tokens", F.greatest(words, F.lit(1)).cast("bigint")).withColumn("pass", F.explode(readings))
     share = 1 / F.col("_blocks")
     in_pass = _order("_source", "_block", "pass", F.lit(seed)) * (1 - share) + _order("_key", "pass", F.lit(seed)) * share
     position = (F.col("pass") + in_pass) / F.greatest(F.col("_passes"), F.col("pass") + 1)
-    return rows.withColumn("position", position).drop("_source", "_key", "_passes", "_blocks", "_block", "_more")
+    return rows.withColumn("position", position).drop("_source", "_key", "_passes", "_blocks", "_block", "_end")
