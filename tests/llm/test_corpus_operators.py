@@ -15,7 +15,7 @@ import corpus_pipeline
 from tests.llm.rows import DOC_SCHEMA, ODD_TEXTS, documents, prose
 from tripstar.llm.language import gram_buckets, identify_languages, train
 from tripstar.llm.mixing import find_exponent, mix_sources
-from tripstar.llm.neighbours import nearest_neighbours
+from tripstar.llm.neighbours import joined_axes, nearest_buckets, nearest_neighbours
 from tripstar.llm.packing import best_fit, cut, pack_documents
 from tripstar.llm.queries import default_tokenizer
 from tripstar.llm.tokens import token_ids
@@ -233,6 +233,45 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(table.where("false"), table.where("false")).collect() == []
 
 
+def clustered(rows):
+    """Vectors in groups of ten that lie close together."""
+    chance = np.random.default_rng(8)
+    return np.repeat(chance.normal(size=(rows // 10, 16)), 10, axis=0) + chance.normal(scale=0.05, size=(rows, 16))
+
+
+def test_larger_tables_compare_a_smaller_share(spark):
+    shares = []
+    for rows in (500, 4000):
+        vectors, joined = clustered(rows), joined_axes(rows, 20, 32)
+        entries, asked = nearest_buckets(vectors, 12, joined, 1, 7), nearest_buckets(vectors[::50], 12, joined, 12, 7)
+        shares.append(np.mean([(entries == query[None]).any(axis=(1, 2)).mean() for query in asked]))
+    assert shares[1] < shares[0] / 3
+
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), part_rows=20, trial_queries=20).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for query in range(0, 4000, 50):
+        cosines = unit @ unit[query]
+        cosines[query] = -1
+        hits += len(set(np.argsort(-cosines)[:5]) & {r["vec_id"] for r in found if r["query_id"] == query})
+    assert hits >= 0.9 * 400
+
+
+def test_fewer_axes_where_neighbours_are_far(spark):
+    """Without any groups, buckets of several axes miss most neighbours, which the trial notices."""
+    vectors = np.random.default_rng(9).normal(size=(1500, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), part_rows=40, trial_queries=20).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    hits = 0
+    for query in range(0, 1500, 50):
+        cosines = unit @ unit[query]
+        cosines[query] = -1
+        hits += len(set(np.argsort(-cosines)[:5]) & {r["vec_id"] for r in found if r["query_id"] == query})
+    assert joined_axes(1500, 40, 32) == 2 and hits >= 0.9 * 150
+
+
 def test_pipeline_stages(spark, tmp_path):
     texts = [prose(i, 60 + i % 40) for i in range(60)]
     texts += [texts[0], texts[1], "too short", None, prose(500, 40) + " token=abcdefgh1234 " + prose(501, 40)]  # a made-up token

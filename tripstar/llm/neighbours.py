@@ -4,19 +4,23 @@ A pseudo-random rotation (sign flips and Hadamard transforms) turns each unit
 vector; the signed axis nearest to the result is its bucket. Vectors that
 point the same way tend to share buckets. There are several tables, each with
 a rotation of its own, and a query also probes the buckets of its next-nearest
-axes. All candidates are ranked by their exact cosine.
+axes. All candidates are ranked by their exact cosine. Large tables join the axes
+of several rotations into one bucket, so buckets grow in number instead of size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
+from math import log, prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.tables import stored
+from tripstar.operators.joins import broadcast_if_bounded
 
 # Cosines this close to the last kept one are compared again in a fixed order of summation.
 _SLACK = 1e-9
@@ -51,6 +55,24 @@ def nearest_axes(vectors: np.ndarray, tables: int, probes: int, seed: int) -> np
     return out
 
 
+def joined_axes(rows: int, part_rows: int, axes: int) -> int:
+    """How many rotations make up a bucket, so that ``rows`` fill buckets of
+    about ``part_rows`` or more; each has ``axes`` signed axes."""
+    return 1 + int(log(max(1.0, rows / part_rows), axes))
+
+
+def nearest_buckets(vectors: np.ndarray, tables: int, joined: int, probes: int, seed: int) -> np.ndarray:
+    """``[vector, table, probe]``: buckets numbered across all tables. With
+    several axes to a bucket, those combinations come first whose axes are near."""
+    axes = nearest_axes(vectors, tables * joined, probes, seed).reshape(len(vectors), tables, joined, probes).astype(np.int64)
+    signed = 2 << max(1, vectors.shape[1] - 1).bit_length()
+    near = sorted(product(range(probes), repeat=joined), key=lambda ranks: (prod(r + 1 for r in ranks), ranks))[:probes]
+    buckets = np.arange(tables)[None, :, None]
+    for at, ranks in enumerate(zip(*near)):
+        buckets = buckets * signed + axes[:, :, at, list(ranks)]
+    return buckets
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -96,9 +118,19 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(~bad & F.exists("vector", lambda x: x != 0))
 
 
+def _laid_out(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Rows dealt over their bucket's parts across, queries over those down; each is copied to the parts that it has to meet."""
+    sides = []
+    for df, own, other in ((rows, "across", "down"), (queries, "down", "across")):
+        dealt = df.withColumn("own", F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn("met", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        part = F.struct("bucket", F.col("own" if df is rows else "met").alias("across"), F.col("met" if df is rows else "own").alias("down"))
+        sides.append(dealt.select(part.alias("part"), F.lit(df is queries).alias("is_query"), "id", "vector"))
+    return sides[0].unionByName(sides[1])
+
+
 def nearest_neighbours(
     df: DataFrame, queries: DataFrame, k: int = 5, tables: int = 12, probes: int = 12, part_rows: int = 20_000, part_queries: int = 5_000, seed: int = 7,
-    id_col: str = "vec_id", vector_col: str = "embedding",
+    least_recall: float = 0.95, trial_queries: int = 200, id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (cosine) of the
     ``k`` rows of ``df`` found nearest to each row of ``queries``.
@@ -108,53 +140,64 @@ def nearest_neighbours(
     about ``part_rows`` rows and ``part_queries`` queries, so a direction that
     many vectors share is spread over tasks. A query whose buckets hold fewer than ``k`` rows is compared
     with all rows, part by part. An empty table gives an empty result.
+
+    When buckets would hold more than ``part_rows`` rows on average, each joins
+    the axes of several rotations. That suits vectors with near neighbours, and
+    is tried first: ``trial_queries`` queries are compared with all rows, and if
+    the buckets find less than ``least_recall`` of their neighbours, fewer
+    axes are joined.
     """
     rows, asked = usable_vectors(df, id_col, vector_col), usable_vectors(queries, id_col, vector_col)
     common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = common["width"] if common else 1
-    buckets = 2 << max(1, width - 1).bit_length()
-    probes = min(probes, buckets // 2)  # a narrow vector has fewer axes
+    width, total = (common["width"], common["count"]) if common else (1, 0)
+    signed = 2 << max(1, width - 1).bit_length()
+    probes = min(probes, signed // 2)  # a narrow vector has fewer axes
+    rows, asked = rows.where(F.size("vector") == width), asked.where(F.size("vector") == width)
 
-    def hashed(vectors: DataFrame, probes: int) -> DataFrame:
+    def hashed(vectors: DataFrame, joined: int, probes: int) -> DataFrame:
         def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    axes = nearest_axes(_matrix(batch.column(1), width), tables, probes, seed)
-                    flat = (axes + buckets * np.arange(tables)[None, :, None]).reshape(-1)
+                    flat = nearest_buckets(_matrix(batch.column(1), width), tables, joined, probes, seed).reshape(-1)
                     offsets = np.arange(0, len(flat) + 1, tables * probes, dtype=np.int32)
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, flat.astype(np.int32))], ["id", "vector", "buckets"])
-
-        return vectors.where(F.size("vector") == width).mapInArrow(add_buckets, "id bigint, vector array<double>, buckets array<int>")
-
-    def parts_of(hashes: DataFrame, most: int) -> tuple[Column, int]:
-        """For a bucket the number of parts with about ``most`` of its vectors, and the number of vectors in all.
-        There are as many counts as tables have buckets, whatever the number of vectors."""
-        sizes = {row["bucket"]: row["count"] for row in hashes.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect()}
-        return F.get(F.array(*[F.lit(-(-sizes.get(bucket, 0) // most)) for bucket in range(tables * buckets)]), F.col("bucket")), sum(sizes.values())
-
-    index = stored(hashed(rows, 1), "index")
-    asked = stored(hashed(asked, probes), "queries")
-    (row_parts, row_total), (query_parts, _) = parts_of(index, part_rows), parts_of(asked, part_queries)
-
-    def laid_out(entries: DataFrame, seekers: DataFrame, across: Column, down: Column) -> DataFrame:
-        """Rows dealt over a bucket's parts across, queries over those down; each is copied to the parts that it has to meet."""
-        sides = []
-        for df, own, other, names in ((entries, across, down, ("across", "down")), (seekers, down, across, ("down", "across"))):
-            met = df.where((across > 0) & (down > 0)).withColumn(names[0], F.pmod(F.xxhash64("id"), own).cast("int"))
-            sides.append(met.withColumn(names[1], F.explode(F.sequence(F.lit(0), other - 1))).withColumn("is_query", F.lit(df is seekers)))
-        both = sides[0].unionByName(sides[1])
-        return both.select(F.struct("bucket", "across", "down").alias("part"), "is_query", "id", "vector")
-
-    def by_bucket(vectors: DataFrame) -> DataFrame:
-        return vectors.select("id", "vector", F.explode("buckets").alias("bucket"))
-
-    found = _search(laid_out(by_bucket(index), by_bucket(asked), row_parts, query_parts), width, k)
-    found = stored(found.distinct(), "neighbours")
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, flat)], ["id", "vector", "buckets"])
+
+        return vectors.mapInArrow(add_buckets, "id bigint, vector array<double>, buckets array<bigint>")
+
+    def in_buckets(index: DataFrame, seekers: DataFrame) -> DataFrame:
+        """Neighbours within the buckets that hold both rows and queries."""
+        sides = [side.select("id", "vector", F.explode("buckets").alias("bucket")) for side in (index, seekers)]
+        across, down = (
+            side.groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+            for side, most, name in zip(sides, (part_rows, part_queries), ("across", "down"))
+        )
+        parts = broadcast_if_bounded(stored(across.join(down, "bucket"), "parts"))
+        return stored(_search(_laid_out(*[side.join(parts, "bucket") for side in sides]), width, k).distinct(), "neighbours")
+
+    def everywhere(seekers: DataFrame) -> DataFrame:
+        """Neighbours among all rows."""
+        parts = {"bucket": F.lit(0), "across": F.lit(max(1, -(-total // part_rows))), "down": F.lit(max(1, -(-seekers.count() // part_queries)))}
+        return _search(_laid_out(rows.withColumns(parts), seekers.withColumns(parts)), width, k)
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.distinct().withColumn("rank", F.row_number().over(order))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    joined = joined_axes(total, part_rows, signed)
+    index = stored(hashed(rows, joined, 1), "index")
+    if joined > 1:
+        trial = stored(asked.orderBy(F.xxhash64("id"), "id").limit(trial_queries), "trial")
+        nearest = stored(best(everywhere(trial)), "nearest")
+        while joined > 1:
+            found = best(in_buckets(index, hashed(trial, joined, probes)))
+            if found.join(nearest, ["query_id", "vec_id"], "left_semi").count() >= least_recall * nearest.count():
+                break
+            joined -= 1
+            index = stored(hashed(rows, joined, 1), "index")
+
+    asked = stored(hashed(asked, joined, probes), "queries")
+    found = in_buckets(index, asked)
     enough = found.groupBy("query_id").count().where(F.col("count") >= k)
-    short = stored(asked.join(enough, asked["id"] == enough["query_id"], "left_anti"), "short")
-    if not short.isEmpty():
-        across, down = F.lit(max(1, -(-row_total // tables // part_rows))), F.lit(max(1, -(-short.count() // part_queries)))
-        everywhere = laid_out(index.select("id", "vector", F.lit(0).alias("bucket")), short.select("id", "vector", F.lit(0).alias("bucket")), across, down)
-        found = found.unionByName(_search(everywhere, width, k)).distinct()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    short = stored(asked.join(enough, asked["id"] == enough["query_id"], "left_anti").select("id", "vector"), "short")
+    return best(found if short.isEmpty() else found.unionByName(everywhere(short)))
