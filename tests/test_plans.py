@@ -84,6 +84,14 @@ def test_duplicates_shuffle_whole_trips_once(spark, sf_small, no_auto_broadcast)
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_next_pickups_scan_and_shuffle_trips_once(spark, sf_small, no_auto_broadcast):
+    df = jobs.next_pickup_wait(spark, sf_small)
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
+    assert re.search(r"ReusedExchange \[location_id", plan)
+
+
 def test_headers_are_broadcast_to_data_lines(spark, sf_small, no_auto_broadcast):
     plan = _plan(jobs.parse_landed_csv(spark, sf_small))
     assert "BroadcastHashJoin" in plan and "hashpartitioning(source_file" not in plan

@@ -67,6 +67,22 @@ def test_next_pickup_wait(spark, odd_dir, trips, minutes):
     assert same_multiset(rows(jobs.reports.next_pickup_wait(jobs.timed_trips(spark, odd_dir), minutes)), expected)[0]
 
 
+def test_next_pickup_wait_odd_rows(spark):
+    def trip(start, begin, end, stop):
+        return start, dt.datetime(2024, 3, 5, *begin), dt.datetime(2024, 3, 5, *end), stop
+
+    columns = "pickup_location_id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, dropoff_location_id int"
+    made_up = [
+        trip(1, (8, 0), (8, 30), 2), trip(1, (8, 0), (8, 30), 2),  # repeated: each counts
+        trip(2, (8, 30), (8, 40), 1),  # picked up at the moment of those drop-offs: doesn't end their wait
+        trip(2, (12, 0), (12, 10), None), trip(None, (8, 50), (12, 20), 2),  # an unknown zone is no zone
+        trip(1, (9, 0), (8, 0), 1),  # ends before it begins
+    ]
+    found = jobs.reports.next_pickup_wait(spark.createDataFrame(made_up, columns))
+    assert sorted(rows(found)) == [(1, 8, 1, 1, None), (2, 8, 2, 0, 210.0), (2, 12, 1, 1, None)]
+    assert rows(jobs.reports.next_pickup_wait(spark.createDataFrame([], columns))) == []
+
+
 def test_versions_stay_as_they_were(spark, odd_dir, trips):
     raw = trip_records(spark, odd_dir)
     star = versions.open_versions(spark, fresh_name("versions"), fresh_dir(spark, "versions"))

next_pickup_wait: scan and shuffle the trips once

Symptom: the report shuffled about five times what it read, and its CPU time rose with the square of the events in a zone's busiest stretch.
Evidence: the two steps asked for different columns, so trips were scanned twice and their moments shuffled twice, then once more for the search; each search frame ran to the end of its stretch and was computed anew for every row.
Fix: deal pickups and drop-offs to zone and stretch in one shuffle that both steps read, and search each stretch from its latest event with a running minimum.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 591 s, shuffle 3.41 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.54 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 705 -> 92 MB; at 6 GB of input CPU 10357 -> 2584 s, shuffle 17.49 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 3.26 GB, longest task 128 -> 26 s, peak JVM execution memory of a task 738 -> 310 MB; with hot keys, at 1 GB of input CPU 1685 -> 583 s, shuffle 3.17 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.54 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 671 -> 92 MB.

@@ -322,32 +322,32 @@ def next_pickup_wait(trips: DataFrame, minutes: int = 60) -> DataFrame:
     the exact median wait of the others in minutes.
 
     ``trips`` are fact rows with their full times; those that end before they
-    begin are left out. Pickups and drop-offs are first counted per zone and
-    moment. A zone's moments are then searched in stretches of ``minutes``
-    minutes, so that a busy zone is spread over many tasks. Only a stretch's
-    first pickup is passed on to those before it.
+    begin are left out. A zone's pickups and drop-offs are searched in stretches
+    of ``minutes`` minutes, latest first, so that a busy zone is spread over many
+    tasks. Only a stretch's first pickup is passed on to those before it. Both
+    steps read the same columns, so they share one shuffle of the trips.
     """
     forward = trips.where(F.col("tpep_dropoff_datetime") >= F.col("tpep_pickup_datetime"))
     ends = F.array(
-        F.struct(F.col("pickup_location_id").alias("location_id"), _micros("tpep_pickup_datetime").alias("at"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
-        F.struct(F.col("dropoff_location_id").alias("location_id"), _micros("tpep_dropoff_datetime").alias("at"), F.lit(0).alias("begun"), F.lit(1).alias("ended")),
+        F.struct(F.col("pickup_location_id").alias("location_id"), _micros("tpep_pickup_datetime").alias("at"), F.lit(True).alias("begins")),
+        F.struct(F.col("dropoff_location_id").alias("location_id"), _micros("tpep_dropoff_datetime").alias("at"), F.lit(False).alias("begins")),
     )
-    moments = forward.select(F.inline(ends)).groupBy("location_id", "at").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
-    pickup = F.when(F.col("begun") > 0, F.col("at"))
-    stretch = F.floor(F.col("at") / F.lit(minutes * 60_000_000)).alias("stretch")
-    moments = moments.select("location_id", stretch, "at", "ended", pickup.alias("pickup"))
-    later = Window.partitionBy("location_id", "stretch").orderBy("at").rangeBetween(1, Window.unboundedFollowing)
-    within = moments.withColumn("next_pickup", F.min("pickup").over(later)).where("ended > 0")
-
-    following = Window.partitionBy("location_id").orderBy("stretch").rowsBetween(1, Window.unboundedFollowing)
-    firsts = moments.groupBy("location_id", "stretch").agg(F.min("pickup").alias("first_pickup"))
+    stretch = F.floor(F.col("at") / F.lit(minutes * 60_000_000))
+    moments = forward.select(F.inline(ends)).where(F.col("location_id").isNotNull()).repartition("location_id", stretch)
+    moments = moments.withColumn("stretch", stretch)
+    pickup = F.min(F.when(F.col("begins"), F.col("at")))
+    later = Window.partitionBy("location_id", "stretch").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    within = moments.withColumn("next_pickup", pickup.over(later)).where(~F.col("begins"))
+
+    following = Window.partitionBy("location_id").orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = moments.groupBy("location_id", "stretch").agg(pickup.alias("first_pickup"))
     firsts = firsts.select("location_id", "stretch", F.min("first_pickup").over(following).alias("first_after"))
     wait = F.coalesce("next_pickup", "first_after") - F.col("at")
     hour = F.floor(F.col("at") / 3_600_000_000) % 24
-    waits = within.join(firsts, ["location_id", "stretch"]).select("location_id", hour.cast("int").alias("hour"), "ended", wait.alias("wait"))
+    waits = within.join(firsts, ["location_id", "stretch"], "left").select("location_id", hour.cast("int").alias("hour"), wait.alias("wait"))
     return waits.groupBy("location_id", "hour").agg(
-        F.sum("ended").alias("dropoff_cnt"), F.coalesce(F.sum(F.when(F.col("wait").isNull(), F.col("ended"))), F.lit(0)).alias("no_pickup_cnt"),
-        (F.percentile("wait", F.lit(0.5), F.col("ended")) / 60_000_000).alias("median_wait_minutes"),
+        F.count(F.lit(1)).alias("dropoff_cnt"), F.count_if(F.col("wait").isNull()).alias("no_pickup_cnt"),
+        (F.percentile("wait", F.lit(0.5)) / 60_000_000).alias("median_wait_minutes"),
     )
 
 
