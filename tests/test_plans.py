@@ -90,6 +90,7 @@ def test_next_pickups_scan_and_shuffle_trips_once(spark, sf_small, no_auto_broad
     plan = _plan(df).split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet") == 1
     assert re.search(r"ReusedExchange \[location_id", plan)
+    assert re.search(r"hashpartitioning\(location_id.*REPARTITION_BY_NUM", plan)  # stays in small partitions
 
 
 def test_headers_are_broadcast_to_data_lines(spark, sf_small, no_auto_broadcast):

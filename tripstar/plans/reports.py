next_pickup_wait: keep shuffle partitions small enough to sort in memory

Symptom: on a large trip table, searching the stretches spilled to disk and took more memory per task than before the trips were shuffled only once.
Evidence: over 42,183,600 trips with about a fifth in one zone, that stage ran in 12 tasks of up to 713 MB and spilled 3,893 MB; Spark merges partitions by compressed size, and these rows compress well.
Fix: state the session's number of shuffle partitions for this shuffle, so that they are not merged, and sort one column less.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 591 s, shuffle 3.41 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.54 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 705 -> 92 MB; at 6 GB of input CPU 10357 -> 2584 s, shuffle 17.49 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 3.26 GB, longest task 128 -> 26 s, peak JVM execution memory of a task 738 -> 310 MB; with hot keys, at 1 GB of input CPU 1685 -> 583 s, shuffle 3.17 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.54 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 671 -> 92 MB.

@@ -333,14 +333,16 @@ def next_pickup_wait(trips: DataFrame, minutes: int = 60) -> DataFrame:
         F.struct(F.col("dropoff_location_id").alias("location_id"), _micros("tpep_dropoff_datetime").alias("at"), F.lit(False).alias("begins")),
     )
     stretch = F.floor(F.col("at") / F.lit(minutes * 60_000_000))
-    moments = forward.select(F.inline(ends)).where(F.col("location_id").isNotNull()).repartition("location_id", stretch)
-    moments = moments.withColumn("stretch", stretch)
-    pickup = F.min(F.when(F.col("begins"), F.col("at")))
+    moments = forward.select(F.inline(ends)).where(F.col("location_id").isNotNull())
+    # With a stated number Spark doesn't merge partitions: the rows compress well, so merged ones would be too large to sort in memory.
+    partitions = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moments = moments.repartition(partitions, "location_id", stretch)
+    moments = moments.select("location_id", stretch.alias("stretch"), "at", F.when(F.col("begins"), F.col("at")).alias("pickup"))
     later = Window.partitionBy("location_id", "stretch").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    within = moments.withColumn("next_pickup", pickup.over(later)).where(~F.col("begins"))
+    within = moments.withColumn("next_pickup", F.min("pickup").over(later)).where(F.col("pickup").isNull())
 
     following = Window.partitionBy("location_id").orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = moments.groupBy("location_id", "stretch").agg(pickup.alias("first_pickup"))
+    firsts = moments.groupBy("location_id", "stretch").agg(F.min("pickup").alias("first_pickup"))
     firsts = firsts.select("location_id", "stretch", F.min("first_pickup").over(following).alias("first_after"))
     wait = F.coalesce("next_pickup", "first_after") - F.col("at")
     hour = F.floor(F.col("at") / 3_600_000_000) % 24
